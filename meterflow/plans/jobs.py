@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.operators import registry as registry_checks
+from meterflow.operators import sketches
+from meterflow.operators.snapshots import hourly_register_maxima as compact_hourly
+from meterflow.plans import analytics, owners, quality
 from meterflow.plans import refresh as refresh_plans
 from meterflow.plans import reports
+from meterflow.sources.summaries import write_table
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import input_key, workspace
 
@@ -151,3 +156,206 @@ def refresh_all_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = job_folder(spark, tables_dir, "full_refresh_calendar")
     return refresh_plans.refresh_all(t.readings(), t.registry(), root, buckets="calendar")
+
+
+# Scans, compaction and date parts.
+
+
+def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Tables(spark, tables_dir).readings()
+
+
+def scan_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Tables(spark, tables_dir).registry()
+
+
+def hourly_register_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compact_hourly(Tables(spark, tables_dir).readings())
+
+
+def reading_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reading_date_parts(Tables(spark, tables_dir).readings())
+
+
+# Registry coverage and keys.
+
+
+def count_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry_checks.count_meters(Tables(spark, tables_dir).registry())
+
+
+def distinct_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry_checks.distinct_meters(Tables(spark, tables_dir).registry())
+
+
+def registry_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry_checks.key_violations(Tables(spark, tables_dir).registry(), "ssno")
+
+
+def registry_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry_checks.text_variants(Tables(spark, tables_dir).registry())
+
+
+def unregistered_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return registry_checks.unregistered_meters(t.readings(), t.registry())
+
+
+def never_read_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return registry_checks.never_read_meters(t.readings(), t.registry())
+
+
+# Reading quality.
+
+
+def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write failing readings with their reasons to a quarantine table and read it back."""
+    t = Tables(spark, tables_dir)
+    path = job_folder(spark, tables_dir, "quarantine") + "/readings"
+    write_table(quality.reading_violations(t.readings(), t.registry()), path)
+    return spark.read.parquet(path)
+
+
+def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_readings(Tables(spark, tables_dir).readings())
+
+
+def meter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.meter_resets(Tables(spark, tables_dir).readings())
+
+
+def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_readings(Tables(spark, tables_dir).readings())
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reading_gaps(Tables(spark, tables_dir).readings())
+
+
+def meter_reading_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.meter_reading_profile(Tables(spark, tables_dir).readings())
+
+
+def facility_id_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return quality.facility_id_mismatches(t.readings(), t.registry())
+
+
+def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_redeliveries(Tables(spark, tables_dir).feed())
+
+
+# Owners.
+
+
+def orphan_registry_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return owners.orphan_registry_rows(t.registry(), t.users())
+
+
+def orphan_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    path = job_folder(spark, tables_dir, "owner_check") + "/data_by_months"
+    summary = refresh_plans.refresh_monthly(t.readings(), t.registry(), path)
+    return owners.orphan_summary_rows(summary, t.users())
+
+
+def cascade_delete_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    path = job_folder(spark, tables_dir, "owner_changes") + "/firm_list_without_deleted"
+    return owners.delete_owners(t.registry(), t.owner_changes(), path)
+
+
+def cascade_update_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    path = job_folder(spark, tables_dir, "owner_changes") + "/firm_list_renumbered"
+    return owners.renumber_owners(t.registry(), t.owner_changes(), path)
+
+
+def owner_changes_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    folder = job_folder(spark, tables_dir, "owner_changes")
+    return owners.apply_owner_changes(
+        t.readings(),
+        t.registry(),
+        t.owner_changes(),
+        folder + "/firm_list",
+        folder + "/data_by_months",
+    )
+
+
+# Fleet analytics.
+
+
+def penalized_meters_latest_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.penalized_meters(monthly_report(spark, tables_dir))
+
+
+def penalty_count_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.penalty_count_by_owner(weekly_report(spark, tables_dir))
+
+
+def penalty_count_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.penalty_count_by_district(monthly_report(spark, tables_dir))
+
+
+def top_consumers_latest_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_consumers(monthly_report(spark, tables_dir))
+
+
+def district_daily_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.district_daily_consumption(daily_report_calendar(spark, tables_dir))
+
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.monthly_history(t.readings(), t.registry(), keep_position=True)
+
+
+def owner_monthly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.owner_monthly_consumption(_history(spark, tables_dir))
+
+
+def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.month_over_month_change(_history(spark, tables_dir))
+
+
+def penalty_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.penalty_status_changes(_history(spark, tables_dir))
+
+
+def weekly_penalty_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.weekly_penalty_streaks(weekly_report_calendar(spark, tables_dir))
+
+
+def hourly_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_load_profile(hourly_report_calendar(spark, tables_dir))
+
+
+def owner_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    monthly = reports.monthly_report(t.readings(), t.registry())
+    return analytics.owner_dashboard(t.users(), t.registry(), monthly)
+
+
+def stale_cyclic_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.stale_cyclic_buckets(daily_report(spark, tables_dir))
+
+
+# Approximate statistics.
+
+
+def approx_distinct_meters_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sketches.distinct_meters_by_district(t.readings(), t.registry())
+
+
+def approx_daily_consumption_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.consumption_quantiles(
+        daily_report_calendar(spark, tables_dir), "active_cons", "district"
+    )
+
+
+def approx_heavy_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_meters(Tables(spark, tables_dir).readings())
