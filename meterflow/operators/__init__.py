@@ -11,7 +11,7 @@ from meterflow.operators.deltas import (
     reactive_ratios,
     register_deltas,
 )
-from meterflow.operators.ids import assign_ids, meter_offsets
+from meterflow.operators.ids import assign_ids, number_rows
 from meterflow.operators.joins import (
     attach_facility,
     attach_owner,
@@ -44,9 +44,9 @@ __all__ = [
     "hourly_register_maxima",
     "latest_period",
     "merge_maxima",
-    "meter_offsets",
     "meter_order",
     "newest_first",
+    "number_rows",
     "orphan_rows",
     "penalty_flag",
     "reactive_ratios",

@@ -1,14 +1,15 @@
-"""Gapless row ids numbered meter by meter, without a global single-task window.
+"""Gapless row numbers in a global order, without pulling rows into one task.
 
-A global ``row_number()`` would pull every summary row into one task. Instead:
+A global ``row_number()`` window would sort every row in a single task.
+Instead rows are range-partitioned and sorted on the full order, each row's
+position inside its partition comes from ``monotonically_increasing_id`` (the
+lower 33 bits count rows within a partition), and each partition's offset is a
+running total over one count per partition. The range bounds come from
+sampling, so the partitioned rows are checkpointed before they are counted:
+a recomputation after a lost executor then sees the same partitions.
 
-1. count rows per meter (one small row per meter);
-2. range-partition those counts by meter and checkpoint them, which fixes the
-   sampled range bounds so a recomputation cannot move a meter to another
-   partition;
-3. a running sum inside each partition plus the sum of all earlier partitions
-   (one row per partition) gives each meter's first id;
-4. ids are that offset plus the row's position in its meter.
+Range partitioning on the whole order also splits one meter's rows over
+several tasks when that meter is very large.
 """
 
 from __future__ import annotations
@@ -20,50 +21,44 @@ from pyspark.sql import functions as F
 
 from meterflow.sources.workspace import ensure_checkpoint_dir
 
+_ROW_BITS = 33
 
-def meter_offsets(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """(ssno, _offset): the number of rows of all smaller meters."""
+
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[Column],
+    name: str = "id",
+    start: int | Column = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: ``start``, ``start`` + 1, ... in ``order``; ties are numbered arbitrarily.
+
+    The result is range-partitioned and sorted by ``order``, which is what a
+    clustered table write wants.
+    """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy("ssno").agg(F.count(F.lit(1)).alias("_n"))
     ranged = (
-        counts.repartitionByRange(partitions, "ssno")
+        rows.repartitionByRange(partitions, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    before_in_part = F.sum("_n").over(
-        Window.partitionBy("_part").orderBy("ssno").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    part_totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_part_n"))
-    # One row per partition, so this unpartitioned window stays tiny.
-    part_offsets = part_totals.select(
-        "_part",
-        F.coalesce(
-            F.sum("_part_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_part_offset"),
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_count"))
+    # One row per partition: an unpartitioned window and a broadcast are both bounded.
+    before = F.sum("_count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    position = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
+    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
+        name, (start_col + F.col("_offset") + position).cast("bigint")
     )
-    return (
-        ranged.select("ssno", "_part", F.coalesce(before_in_part, F.lit(0)).alias("_before"))
-        .join(part_offsets, "_part")
-        .select("ssno", (F.col("_part_offset") + F.col("_before")).alias("_offset"))
-    )
-
+    return numbered.drop("_part", "_pos", "_offset").sortWithinPartitions(*order)
 
-def assign_ids(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number rows 1..n by ssno ascending, then ``order`` within each meter.
 
-    ``rows`` is read twice (counts, then ids), so pass a materialized frame
-    when it is expensive to compute.
-    """
-    offsets = meter_offsets(rows)
-    position = F.row_number().over(Window.partitionBy("ssno").orderBy(*order))
-    return (
-        rows.join(offsets, "ssno", "inner")
-        .withColumn("id", (F.col("_offset") + position).cast("bigint"))
-        .drop("_offset")
-    )
+def assign_ids(rows: DataFrame, order_within_meter: Sequence[Column]) -> DataFrame:
+    """Number rows 1..n by ssno ascending, then ``order_within_meter``."""
+    return number_rows(rows, [F.col("ssno").asc(), *order_within_meter])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from meterflow.operators.joins import registered
 
@@ -71,7 +72,7 @@ def never_read_meters(readings: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_spelling(values: pd.Series) -> pd.Series:
     """Trim, collapse inner white space to one space, then full Unicode case folding.
 

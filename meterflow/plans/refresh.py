@@ -46,12 +46,11 @@ def id_order(schema: StructType) -> list[Column]:
 def store_summary(report: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Number a report's rows and replace the summary table at ``path`` with them.
 
-    The report is checkpointed first: ids need per-meter counts and the rows
-    themselves, and the checkpoint keeps the report from being computed twice.
+    ``number_rows`` checkpoints the range-partitioned report once, so the
+    report is computed a single time; the table is written in id order, so
+    each file covers a narrow range of meters.
     """
-    ensure_checkpoint_dir(report.sparkSession)
-    staged = report.checkpoint(eager=True)
-    numbered = assign_ids(staged, id_order(schema))
+    numbered = assign_ids(report, id_order(schema))
     write_summary(numbered, path, schema)
     return read_summary(report.sparkSession, path, schema)
 

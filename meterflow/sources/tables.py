@@ -29,14 +29,20 @@ def read_fixed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``, failing if the files disagree.
 
     Footers of all files are merged for the check, so a type conflict between
-    files is an error too. No row is read for the check.
+    files is an error too. No row is read for the check. Files in subfolders
+    belong to the table too (appended loads live in folders of their own).
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    found = (
+        spark.read.option("mergeSchema", "true")
+        .option("recursiveFileLookup", "true")
+        .parquet(path)
+        .schema
+    )
     if _shape(found) != _shape(schema):
         raise SchemaMismatch(
             f"{path}: files have columns ({ddl(found)}), expected ({ddl(schema)})"
         )
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 def scan_readings(spark: SparkSession, path: str) -> DataFrame:
