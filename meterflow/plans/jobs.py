@@ -9,6 +9,9 @@ location, and return what they wrote as read back.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import registry as registry_checks
@@ -17,8 +20,10 @@ from meterflow.operators.snapshots import hourly_register_maxima as compact_hour
 from meterflow.plans import analytics, owners, quality
 from meterflow.plans import refresh as refresh_plans
 from meterflow.plans import reports
-from meterflow.sources.summaries import write_table
+from meterflow.sources.summaries import read_summary, write_table
+from meterflow.sources import tables as table_sources
 from meterflow.sources.tables import Tables
+from meterflow import streaming
 from meterflow.sources.workspace import input_key, workspace
 
 # The meter the one-meter reports describe unless told otherwise: the bulk
@@ -31,6 +36,18 @@ def job_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
     return workspace(spark, input_key(tables_dir), job)
 
 
+def run_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A new folder for one run of a streaming job.
+
+    A stream resumed from an old checkpoint would process nothing and return
+    what an earlier run wrote, so each call of a streaming job here starts its
+    own stream. Deployments that resume a long-lived stream call the
+    ``meterflow.streaming`` functions with fixed paths instead.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{job_folder(spark, tables_dir, job)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 # Consumption reports over all meters, cyclic buckets.
 
 
@@ -359,3 +376,100 @@ def approx_daily_consumption_quantiles(spark: SparkSession, tables_dir: str) ->
 
 def approx_heavy_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_meters(Tables(spark, tables_dir).readings())
+
+
+# Streaming over the arrival feed. Each job drains the feed that is there
+# (trigger availableNow) in a run folder of its own and returns the table the
+# stream keeps current.
+
+
+def _feed(spark: SparkSession, t: Tables) -> DataFrame:
+    return streaming.feed_stream(spark, t.path("reading_feed"))
+
+
+def _load_feed(spark: SparkSession, tables_dir: str, folder: str) -> str:
+    """Load the feed into a copy of the readings table under ``folder``; return its path."""
+    t = Tables(spark, tables_dir)
+    table, state = folder + "/consumptions", folder + "/state"
+    streaming.prepare_target(t.readings(), table, state)
+    query = streaming.ingest_feed(_feed(spark, t), table, state, folder + "/checkpoint")
+    query.awaitTermination()
+    return table
+
+
+def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, tables_dir, "ingest")
+    return table_sources.scan_readings(spark, _load_feed(spark, tables_dir, folder))
+
+
+def daily_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed, then run the full refresh over the loaded readings."""
+    folder = run_folder(spark, tables_dir, "daily_update")
+    table = _load_feed(spark, tables_dir, folder)
+    t = Tables(spark, tables_dir)
+    root = folder + "/summaries"
+    return refresh_plans.refresh_all(table_sources.scan_readings(spark, table), t.registry(), root)
+
+
+def validate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    folder = run_folder(spark, tables_dir, "feed_quarantine")
+    query = streaming.quarantine_feed(_feed(spark, t), folder, folder + "/checkpoint")
+    query.awaitTermination()
+    return streaming.monitors.read_batches(spark, folder + "/quarantine")
+
+
+def stream_arrival_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    folder = run_folder(spark, tables_dir, "arrival_stats")
+    query = streaming.arrival_stats(_feed(spark, t), folder, folder + "/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(folder + "/arrival_stats")
+
+
+def _stream_summaries(spark: SparkSession, tables_dir: str, job: str, grains) -> tuple:
+    t = Tables(spark, tables_dir)
+    folder = run_folder(spark, tables_dir, job)
+    history = streaming.history_maxima(t.readings(), folder + "/history_maxima")
+    publisher = streaming.SummaryPublisher(history, t.registry, folder, grains=grains)
+    query = streaming.stream_summaries(_feed(spark, t), publisher, folder + "/checkpoint")
+    query.awaitTermination()
+    return publisher
+
+
+def _one_summary(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
+    publisher = _stream_summaries(spark, tables_dir, f"stream_{grain}", (grain,))
+    schema = refresh_plans.SUMMARY_SCHEMAS[grain]
+    return read_summary(spark, publisher.table_path(grain), schema)
+
+
+def stream_refresh_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_summary(spark, tables_dir, "month")
+
+
+def stream_refresh_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_summary(spark, tables_dir, "week")
+
+
+def stream_refresh_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_summary(spark, tables_dir, "day")
+
+
+def stream_refresh_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_summary(spark, tables_dir, "hour")
+
+
+def stream_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    grains = tuple(refresh_plans.SUMMARY_TABLES)
+    return _stream_summaries(spark, tables_dir, "stream_all", grains).tables(spark)
+
+
+def stream_penalty_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    folder = run_folder(spark, tables_dir, "penalty_alerts")
+    history = streaming.history_maxima(t.readings(), folder + "/history_maxima")
+    query = streaming.stream_penalty_alerts(
+        _feed(spark, t), history, t.registry, folder, folder + "/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(folder + "/penalty_alerts")
