@@ -38,10 +38,15 @@ def number_rows(
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a fixed count adaptive execution sizes the range partitions from
+    # the data; merged partitions stay contiguous ranges, so the order holds.
     ranged = (
-        rows.repartitionByRange(partitions, *order)
+        rows.repartitionByRange(*order)
+        if partitions is None
+        else rows.repartitionByRange(partitions, *order)
+    )
+    ranged = (
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
