@@ -8,6 +8,10 @@ from meterflow.operators.deltas import (
     ZERO_GUARD_WEEKLY,
     meter_order,
     penalty_flag,
+    previous_registers,
+    ratios_monthly,
+    ratios_unguarded,
+    ratios_weekly,
     reactive_ratios,
     register_deltas,
 )
@@ -26,6 +30,11 @@ from meterflow.operators.snapshots import (
     hourly_register_maxima,
     merge_maxima,
     snapshot,
+    snapshot_calendar,
+    snapshot_daily,
+    snapshot_hourly,
+    snapshot_monthly,
+    snapshot_weekly,
 )
 
 __all__ = [
@@ -49,8 +58,17 @@ __all__ = [
     "number_rows",
     "orphan_rows",
     "penalty_flag",
+    "previous_registers",
+    "ratios_monthly",
+    "ratios_unguarded",
+    "ratios_weekly",
     "reactive_ratios",
     "register_deltas",
     "registered",
     "snapshot",
+    "snapshot_calendar",
+    "snapshot_daily",
+    "snapshot_hourly",
+    "snapshot_monthly",
+    "snapshot_weekly",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow.functions.numeric import round_half_even
+from meterflow.schemas import REGISTERS
 
 # Tie-breaking order of a meter's report rows.
 METER_ORDER = ("date", "userId", "facility", "district")
@@ -31,6 +32,20 @@ def meter_order() -> WindowSpec:
     return Window.partitionBy("ssno").orderBy(*[F.col(c).asc_nulls_first() for c in METER_ORDER])
 
 
+def previous_registers(rows: DataFrame) -> DataFrame:
+    """Add ``_prev_<x>``, each register of the meter's previous row (NULL on the first),
+    and ``_rn``, the row's 1-based position in the meter's order.
+
+    All lags and the position are one projection: one Window operator, one sort.
+    """
+    w = meter_order()
+    return rows.select(
+        "*",
+        *[F.lag(x).over(w).alias(f"_prev_{x}") for x in REGISTERS],
+        F.row_number().over(w).alias("_rn"),
+    )
+
+
 def register_deltas(rows: DataFrame) -> DataFrame:
     """Add the consumption of each register since the meter's previous row.
 
@@ -39,19 +54,10 @@ def register_deltas(rows: DataFrame) -> DataFrame:
     ``_rn`` in the meter's order. A missing or NULL previous register counts
     as 0, so the first row keeps its whole register.
     """
-    w = meter_order()
-    registers = ("active", "inductive", "capacitive")
-    # All lags and the position in one projection: one Window operator, one sort.
-    with_prev = rows.select(
-        "*",
-        *[F.lag(x).over(w).alias(f"_prev_{x}") for x in registers],
-        F.row_number().over(w).alias("_rn"),
+    out = previous_registers(rows).withColumns(
+        {f"_d_{x}": F.col(x) - F.coalesce(F.col(f"_prev_{x}"), F.lit(0.0)) for x in REGISTERS}
     )
-    deltas = {
-        f"_d_{x}": F.col(x) - F.coalesce(F.col(f"_prev_{x}"), F.lit(0.0)) for x in registers
-    }
-    out = with_prev.withColumns(deltas)
-    out = out.withColumns({f"{x}_cons": round_half_even(F.col(f"_d_{x}"), 2) for x in registers})
+    out = out.withColumns({f"{x}_cons": round_half_even(F.col(f"_d_{x}"), 2) for x in REGISTERS})
     return out.drop("_prev_inductive", "_prev_capacitive")
 
 
@@ -75,6 +81,21 @@ def reactive_ratios(rows: DataFrame, on_zero: float | None) -> DataFrame:
     ).withColumn("capacitive_ratio", _ratio(F.col("_d_capacitive"), denominator, on_zero))
 
 
+def ratios_monthly(rows: DataFrame) -> DataFrame:
+    """Reactive ratios with 0 for a bucket without active consumption."""
+    return reactive_ratios(rows, ZERO_GUARD_MONTHLY)
+
+
+def ratios_weekly(rows: DataFrame) -> DataFrame:
+    """Reactive ratios with 1 for a bucket without active consumption."""
+    return reactive_ratios(rows, ZERO_GUARD_WEEKLY)
+
+
+def ratios_unguarded(rows: DataFrame) -> DataFrame:
+    """Reactive ratios with no guard: NULL for a bucket without active consumption."""
+    return reactive_ratios(rows, UNGUARDED)
+
+
 def penalty_flag(
     rows: DataFrame, inductive: float = INDUCTIVE_LIMIT, capacitive: float = CAPACITIVE_LIMIT
 ) -> DataFrame:

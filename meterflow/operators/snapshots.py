@@ -36,6 +36,31 @@ def snapshot(readings: DataFrame, grain: str, buckets: str = "cyclic") -> DataFr
     )
 
 
+def snapshot_hourly(readings: DataFrame) -> DataFrame:
+    """Snapshots per hour of day (0-23), days, months and years ignored."""
+    return snapshot(readings, "hour")
+
+
+def snapshot_daily(readings: DataFrame) -> DataFrame:
+    """Snapshots per day of month (1-31), months and years ignored."""
+    return snapshot(readings, "day")
+
+
+def snapshot_weekly(readings: DataFrame) -> DataFrame:
+    """Snapshots per Sunday-based week of year (0-53), years ignored."""
+    return snapshot(readings, "week")
+
+
+def snapshot_monthly(readings: DataFrame) -> DataFrame:
+    """Snapshots per month of year (1-12), years ignored."""
+    return snapshot(readings, "month")
+
+
+def snapshot_calendar(readings: DataFrame, grain: str) -> DataFrame:
+    """Snapshots per real calendar hour, day, Sunday-week or month."""
+    return snapshot(readings, grain, "calendar")
+
+
 def hourly_register_maxima(readings: DataFrame) -> DataFrame:
     """Compact readings to one row per (ssno, calendar hour) with register maxima.
 

@@ -63,7 +63,9 @@ def consumption_rows(
     return register_deltas(rows)
 
 
-def _project(rows: DataFrame, with_ratios: bool, keep_position: bool = False) -> DataFrame:
+def project_report(rows: DataFrame, with_ratios: bool, keep_position: bool = False) -> DataFrame:
+    """The report columns in table order: registers run active, capacitive,
+    inductive; consumptions run active, inductive, capacitive."""
     cols = list(REPORT_COLUMNS) + (list(RATIO_COLUMNS) if with_ratios else [])
     if keep_position:
         cols.append("_rn")
@@ -84,7 +86,7 @@ def hourly_report(
     keep the next 100.
     """
     rows = consumption_rows(readings, registry, "hour", buckets, meter)
-    return _project(drop_baseline(rows, _cap("hour", buckets)), with_ratios=False)
+    return project_report(drop_baseline(rows, _cap("hour", buckets)), with_ratios=False)
 
 
 def daily_report(
@@ -97,7 +99,7 @@ def daily_report(
     is dropped; cyclic reports keep the next 1000.
     """
     rows = consumption_rows(readings, registry, "day", buckets, meter)
-    return _project(drop_baseline(rows, _cap("day", buckets)), with_ratios=False)
+    return project_report(drop_baseline(rows, _cap("day", buckets)), with_ratios=False)
 
 
 def weekly_report(
@@ -116,7 +118,7 @@ def weekly_report(
     """
     rows = consumption_rows(readings, registry, "week", buckets, meter)
     rows = drop_baseline(reactive_ratios(rows, on_zero), _cap("week", buckets))
-    return _project(penalty_flag(rows), with_ratios=True)
+    return project_report(penalty_flag(rows), with_ratios=True)
 
 
 def weekly_report_unguarded(
@@ -139,7 +141,7 @@ def monthly_report(
     """
     rows = consumption_rows(readings, registry, "month", buckets, meter)
     rows = latest_period(reactive_ratios(rows, ZERO_GUARD_MONTHLY))
-    return _project(penalty_flag(rows), with_ratios=True)
+    return project_report(penalty_flag(rows), with_ratios=True)
 
 
 def monthly_history(
@@ -157,7 +159,7 @@ def monthly_history(
     """
     rows = consumption_rows(readings, registry, "month", buckets, meter)
     rows = penalty_flag(reactive_ratios(rows, ZERO_GUARD_MONTHLY))
-    return _project(rows, with_ratios=True, keep_position=keep_position)
+    return project_report(rows, with_ratios=True, keep_position=keep_position)
 
 
 def meter_report(report: DataFrame) -> DataFrame:
