@@ -5,7 +5,7 @@ one task; a bulk meter holding a third of all readings would then run in a
 single task. These operators split each meter's sequence into calendar-hour
 blocks instead: the lag runs inside each (meter, hour) block, and the first
 row of a block takes the last row of the meter's previous non-empty block,
-found with a window over one summary row per block. No task ever holds more
+found with a window over one row per block. No task ever holds more
 than one meter-hour of raw readings or one meter's hour summaries.
 """
 
@@ -21,28 +21,37 @@ def previous_reading(readings: DataFrame, value: str) -> DataFrame:
     """Add ``prev_id``, ``prev_date`` and ``prev_<value>`` of each reading's predecessor.
 
     Per non-NULL ssno, readings with a non-NULL date are ordered by date, then
-    id (ids are unique). The first reading of a meter has NULL predecessors.
+    id (ids are unique and never NULL). The first reading of a meter has NULL
+    predecessors.
+
+    Raw readings are shuffled once, for the lags inside each block. The first
+    and last reading of each block are rank-1 filters, which Spark evaluates
+    map-side (``WindowGroupLimit``), so those branches shuffle at most one row
+    per block and task.
     """
     rows = readings.where(F.col("ssno").isNotNull() & F.col("date").isNotNull()).withColumn(
         "_block", hour_start(F.col("date"))
     )
-    in_block = Window.partitionBy("ssno", "_block").orderBy("date", "id")
-    rows = rows.select(
+    oldest = Window.partitionBy("ssno", "_block").orderBy("date", "id")
+    newest = Window.partitionBy("ssno", "_block").orderBy(F.desc("date"), F.desc("id"))
+    inside = rows.select(
         "*",
-        F.lag("id").over(in_block).alias("prev_id"),
-        F.lag("date").over(in_block).alias("prev_date"),
-        F.lag(value).over(in_block).alias(f"prev_{value}"),
-        F.row_number().over(in_block).alias("_pos"),
-    )
-    # Last reading of each block, then the previous block's last reading.
-    blocks = rows.groupBy("ssno", "_block").agg(
-        F.max(F.struct("date", "id", value)).alias("_last")
+        F.lag("id").over(oldest).alias("prev_id"),
+        F.lag("date").over(oldest).alias("prev_date"),
+        F.lag(value).over(oldest).alias(f"prev_{value}"),
+    ).where(F.col("prev_id").isNotNull())
+    firsts = rows.withColumn("_rank", F.row_number().over(oldest)).where(F.col("_rank") == 1)
+    lasts = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+    # Each block's last reading, carried to the meter's next non-empty block.
+    carried = lasts.select(
+        "ssno",
+        "_block",
+        F.lag(F.struct("id", "date", value))
+        .over(Window.partitionBy("ssno").orderBy("_block"))
+        .alias("_carry"),
     )
-    by_block = Window.partitionBy("ssno").orderBy("_block")
-    carried = blocks.select("ssno", "_block", F.lag("_last").over(by_block).alias("_carry"))
     firsts = (
-        rows.where(F.col("_pos") == 1)
-        .drop("prev_id", "prev_date", f"prev_{value}")
+        firsts.drop("_rank")
         .join(carried, ["ssno", "_block"], "inner")
         .withColumns(
             {
@@ -53,8 +62,7 @@ def previous_reading(readings: DataFrame, value: str) -> DataFrame:
         )
         .drop("_carry")
     )
-    rest = rows.where(F.col("_pos") > 1)
-    return rest.unionByName(firsts).drop("_block", "_pos")
+    return inside.unionByName(firsts).drop("_block")
 
 
 def gaps(readings: DataFrame, min_hours: float) -> DataFrame:
