@@ -36,6 +36,53 @@ def snapshot(readings: DataFrame, grain: str, buckets: str = "cyclic") -> DataFr
     )
 
 
+def grain_snapshots(readings: DataFrame, grains, buckets: str = "cyclic") -> DataFrame:
+    """Snapshots of several grains in one aggregation: (ssno, grain, bucket, maxima).
+
+    Each reading is tagged with its bucket key for every grain (as text, NULL
+    for a NULL date) and the tags are aggregated together, so the readings are
+    scanned once and combined map-side. With cyclic buckets a meter has at most
+    24 + 31 + 54 + 12 buckets plus one NULL bucket per grain, however long its
+    history, which bounds this table (and stream state built on it) by the
+    number of meters.
+    """
+    tags = F.array(
+        *[
+            F.struct(
+                F.lit(g).alias("grain"),
+                bucket_key(F.col("date"), g, buckets).cast("string").alias("bucket"),
+            )
+            for g in grains
+        ]
+    )
+    tagged = readings.where(F.col("ssno").isNotNull()).select(
+        "ssno", "date", "active", "inductive", "capacitive", F.explode(tags).alias("_tag")
+    )
+    return (
+        tagged.select("*", "_tag.grain", "_tag.bucket")
+        .groupBy("ssno", "grain", "bucket")
+        .agg(
+            F.max("date").alias("date"),
+            F.max("active").alias("active"),
+            F.max("inductive").alias("inductive"),
+            F.max("capacitive").alias("capacitive"),
+        )
+    )
+
+
+def merge_snapshots(*snapshots: DataFrame) -> DataFrame:
+    """Combine grain snapshots of several sets of readings (maxima of maxima)."""
+    union = snapshots[0]
+    for other in snapshots[1:]:
+        union = union.unionByName(other)
+    return union.groupBy("ssno", "grain", "bucket").agg(
+        F.max("date").alias("date"),
+        F.max("active").alias("active"),
+        F.max("inductive").alias("inductive"),
+        F.max("capacitive").alias("capacitive"),
+    )
+
+
 def snapshot_hourly(readings: DataFrame) -> DataFrame:
     """Snapshots per hour of day (0-23), days, months and years ignored."""
     return snapshot(readings, "hour")

@@ -430,7 +430,7 @@ def stream_arrival_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stream_summaries(spark: SparkSession, tables_dir: str, job: str, grains) -> tuple:
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, tables_dir, job)
-    history = streaming.history_maxima(t.readings(), folder + "/history_maxima")
+    history = streaming.history_snapshots(t.readings(), folder + "/history_snapshots", grains)
     publisher = streaming.SummaryPublisher(history, t.registry, folder, grains=grains)
     query = streaming.stream_summaries(_feed(spark, t), publisher, folder + "/checkpoint")
     query.awaitTermination()
@@ -467,7 +467,7 @@ def stream_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_penalty_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, tables_dir, "penalty_alerts")
-    history = streaming.history_maxima(t.readings(), folder + "/history_maxima")
+    history = streaming.history_snapshots(t.readings(), folder + "/history_snapshots", ("week",))
     query = streaming.stream_penalty_alerts(
         _feed(spark, t), history, t.registry, folder, folder + "/checkpoint"
     )

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from meterflow.operators.ids import assign_ids
 from meterflow.operators.snapshots import as_readings, hourly_register_maxima
-from meterflow.plans.reports import REPORTS
+from meterflow.plans.reports import REPORTS, rows_from_snapshots, shape_report
 from meterflow.schemas import ALL_SUMMARIES, HOURLY_MAXIMA, RATIO_SUMMARY, SUMMARY
 from meterflow.sources.summaries import conform, read_summary, write_summary, write_table
 from meterflow.sources.workspace import ensure_checkpoint_dir
@@ -67,6 +67,18 @@ def refresh(
     return store_summary(report, path, SUMMARY_SCHEMAS[grain])
 
 
+def refresh_from_snapshots(
+    grain: str,
+    snapshots: DataFrame,
+    registry: DataFrame,
+    path: str,
+    buckets: str = "cyclic",
+) -> DataFrame:
+    """Rebuild one grain's summary from precomputed bucket snapshots of that grain."""
+    report = shape_report(grain, rows_from_snapshots(snapshots, registry), buckets)
+    return store_summary(report, path, SUMMARY_SCHEMAS[grain])
+
+
 def refresh_monthly(readings, registry, path, buckets="cyclic") -> DataFrame:
     """Rebuild the monthly summary: each meter's latest month with ratios and penalty."""
     return refresh("month", readings, registry, path, buckets)

@@ -58,9 +58,34 @@ def consumption_rows(
     """All report rows of a grain before row selection, with deltas and positions."""
     readings = select_meter(readings, meter)
     registry = select_meter(registry, meter)
-    snaps = snapshot(readings, grain, buckets)
-    rows = attach_facility(attach_owner(snaps, registry), registry)
-    return register_deltas(rows)
+    return rows_from_snapshots(snapshot(readings, grain, buckets), registry)
+
+
+def rows_from_snapshots(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
+    """Report rows from per-bucket snapshots (ssno, date and the three register maxima)."""
+    snaps = snapshots.select("ssno", "date", "active", "inductive", "capacitive")
+    return register_deltas(attach_facility(attach_owner(snaps, registry), registry))
+
+
+def shape_report(
+    grain: str,
+    rows: DataFrame,
+    buckets: str = "cyclic",
+    on_zero: float | None = ZERO_GUARD_WEEKLY,
+) -> DataFrame:
+    """Ratios, row selection and columns of a grain's report from ``consumption_rows``.
+
+    ``on_zero`` is the weekly zero guard (1, or ``UNGUARDED``); monthly always uses 0.
+    """
+    if grain in ("hour", "day"):
+        return project_report(drop_baseline(rows, _cap(grain, buckets)), with_ratios=False)
+    if grain == "week":
+        rows = drop_baseline(reactive_ratios(rows, on_zero), _cap("week", buckets))
+        return project_report(penalty_flag(rows), with_ratios=True)
+    if grain == "month":
+        rows = latest_period(reactive_ratios(rows, ZERO_GUARD_MONTHLY))
+        return project_report(penalty_flag(rows), with_ratios=True)
+    raise ValueError(f"unknown grain {grain!r}")
 
 
 def project_report(rows: DataFrame, with_ratios: bool, keep_position: bool = False) -> DataFrame:
@@ -85,8 +110,7 @@ def hourly_report(
     The first row of each meter is the baseline and is dropped; cyclic reports
     keep the next 100.
     """
-    rows = consumption_rows(readings, registry, "hour", buckets, meter)
-    return project_report(drop_baseline(rows, _cap("hour", buckets)), with_ratios=False)
+    return shape_report("hour", consumption_rows(readings, registry, "hour", buckets, meter), buckets)
 
 
 def daily_report(
@@ -98,8 +122,7 @@ def daily_report(
     older month after a gap; calendar buckets are real days. The baseline row
     is dropped; cyclic reports keep the next 1000.
     """
-    rows = consumption_rows(readings, registry, "day", buckets, meter)
-    return project_report(drop_baseline(rows, _cap("day", buckets)), with_ratios=False)
+    return shape_report("day", consumption_rows(readings, registry, "day", buckets, meter), buckets)
 
 
 def weekly_report(
@@ -117,8 +140,7 @@ def weekly_report(
     reports keep the next 100.
     """
     rows = consumption_rows(readings, registry, "week", buckets, meter)
-    rows = drop_baseline(reactive_ratios(rows, on_zero), _cap("week", buckets))
-    return project_report(penalty_flag(rows), with_ratios=True)
+    return shape_report("week", rows, buckets, on_zero)
 
 
 def weekly_report_unguarded(
@@ -139,9 +161,7 @@ def monthly_report(
     month. Ratios are 0 for a month without active consumption; a meter with a
     single month keeps its whole register as consumption and NULL ratios.
     """
-    rows = consumption_rows(readings, registry, "month", buckets, meter)
-    rows = latest_period(reactive_ratios(rows, ZERO_GUARD_MONTHLY))
-    return project_report(penalty_flag(rows), with_ratios=True)
+    return shape_report("month", consumption_rows(readings, registry, "month", buckets, meter), buckets)
 
 
 def monthly_history(

@@ -17,7 +17,7 @@ from meterflow.streaming.monitors import (
 )
 from meterflow.streaming.summaries import (
     SummaryPublisher,
-    history_maxima,
+    history_snapshots,
     stream_penalty_alerts,
     stream_summaries,
 )
@@ -30,7 +30,7 @@ __all__ = [
     "SummaryPublisher",
     "arrival_stats",
     "feed_stream",
-    "history_maxima",
+    "history_snapshots",
     "ingest_feed",
     "new_messages",
     "prepare_target",

@@ -2,69 +2,76 @@
 
 ``lag`` cannot run on a stream, and a late reading changes both its own bucket
 and the next bucket's consumption, so the stream keeps only what is
-associative: the register maxima per (meter, calendar hour), as Spark-managed
-state of a streaming aggregation. Each micro-batch publishes the complete
-feed maxima, merges them with the maxima of the loaded history (a maximum of
-maxima is exact), and rebuilds the summaries from that compact table with the
-same plans as a batch refresh. No watermark is used: late readings always
-count. Registry changes apply to all history at the next batch.
+associative: the register maxima per (meter, grain, bucket), as Spark-managed
+state of one streaming aggregation over all grains. The history's maxima per
+bucket are computed once when the stream starts. Each micro-batch merges the
+two (a maximum of maxima is exact) and rebuilds the summaries from the merged
+snapshots with the same plans as a batch refresh.
+
+With cyclic buckets a meter has at most 24 + 31 + 54 + 12 buckets (plus one
+NULL bucket per grain), so the state, the history snapshots and the work of a
+micro-batch grow with the number of meters, not with the length of the
+history or of the feed. No watermark is used: late readings always count.
+Registry changes apply to all history at the next batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.dates import hour_start
-from meterflow.operators.snapshots import as_readings, hourly_register_maxima, merge_maxima
-from meterflow.plans.refresh import SUMMARY_SCHEMAS, SUMMARY_TABLES, refresh, tag_grain
-from meterflow.plans.reports import weekly_report
-from meterflow.schemas import HOURLY_MAXIMA
+from meterflow.operators.snapshots import grain_snapshots, merge_snapshots
+from meterflow.plans.refresh import (
+    SUMMARY_SCHEMAS,
+    SUMMARY_TABLES,
+    refresh_from_snapshots,
+    tag_grain,
+)
+from meterflow.plans.reports import rows_from_snapshots, shape_report
+from meterflow.schemas import struct
 from meterflow.sources.summaries import read_summary, write_table
 from meterflow.streaming.feed import start
 
+# Per-bucket register maxima of several grains.
+GRAIN_SNAPSHOTS = struct(
+    "ssno bigint, grain string, bucket string, date timestamp_ntz, active double, "
+    "inductive double, capacitive double"
+)
+
 # Columns of a penalty alert.
 ALERT_COLUMNS = (
     "ssno", "userId", "facility", "district", "date", "inductive_ratio", "capacitive_ratio",
 )
 
+ALL_GRAINS = tuple(SUMMARY_TABLES)
 
-def history_maxima(readings: DataFrame, path: str) -> DataFrame:
-    """Write the hourly register maxima of the loaded readings to ``path`` and read them back.
-
-    Built once when a stream starts: one compaction pass over the history,
-    after which every micro-batch works on the compact table.
-    """
-    write_table(hourly_register_maxima(readings), path, HOURLY_MAXIMA)
-    return read_summary(readings.sparkSession, path, HOURLY_MAXIMA)
 
+def history_snapshots(
+    readings: DataFrame, path: str, grains: Sequence[str] = ALL_GRAINS, buckets: str = "cyclic"
+) -> DataFrame:
+    """Bucket maxima of the loaded readings for ``grains``, written to ``path`` and read back.
 
-def feed_maxima(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: register maxima of the feed per (ssno, calendar hour)."""
-    return (
-        feed.where(F.col("ssno").isNotNull())
-        .groupBy("ssno", hour_start(F.col("date")).alias("hour_start"))
-        .agg(
-            F.max("date").alias("max_date"),
-            F.max("active").alias("max_active"),
-            F.max("inductive").alias("max_inductive"),
-            F.max("capacitive").alias("max_capacitive"),
-            F.count(F.lit(1)).alias("readings"),
-        )
-    )
+    Built once when a stream starts: one pass over the history.
+    """
+    write_table(grain_snapshots(readings, grains, buckets), path, GRAIN_SNAPSHOTS)
+    return read_summary(readings.sparkSession, path, GRAIN_SNAPSHOTS)
 
 
 class SummaryPublisher:
-    """``foreachBatch`` function rebuilding summaries from history plus feed maxima."""
+    """``foreachBatch`` function rebuilding summaries from history plus feed snapshots.
+
+    ``registry_reader`` returns the current registry each batch. ``grains``
+    are the summaries kept; ``alerts`` also keeps the weekly penalty alerts.
+    """
 
     def __init__(
         self,
         history: DataFrame,
-        registry_reader,
+        registry_reader: Callable[[], DataFrame],
         root: str,
-        grains: Sequence[str] = tuple(SUMMARY_TABLES),
+        grains: Sequence[str] = ALL_GRAINS,
         buckets: str = "cyclic",
         alerts: bool = False,
     ):
@@ -75,26 +82,33 @@ class SummaryPublisher:
         self.buckets = buckets
         self.alerts = alerts
 
-    def merged_maxima(self, state: DataFrame) -> DataFrame:
-        path = f"{self.root}/feed_maxima"
-        write_table(state, path, HOURLY_MAXIMA)
-        spark = state.sparkSession
-        return merge_maxima(self.history, read_summary(spark, path, HOURLY_MAXIMA))
+    @property
+    def tracked_grains(self) -> tuple[str, ...]:
+        return self.grains + (("week",) if self.alerts and "week" not in self.grains else ())
 
     def __call__(self, state: DataFrame, batch_id: int) -> None:
-        maxima = self.merged_maxima(state).checkpoint(eager=True)
-        readings = as_readings(maxima)
+        spark = state.sparkSession
+        path = f"{self.root}/feed_snapshots"
+        write_table(state, path, GRAIN_SNAPSHOTS)
+        merged = merge_snapshots(self.history, read_summary(spark, path, GRAIN_SNAPSHOTS))
+        merged = merged.checkpoint(eager=True)
         registry = self.registry_reader().checkpoint(eager=True)
         for grain in self.grains:
-            refresh(grain, readings, registry, self.table_path(grain), self.buckets)
+            snaps = merged.where(F.col("grain") == grain)
+            refresh_from_snapshots(grain, snaps, registry, self.table_path(grain), self.buckets)
         if self.alerts:
-            report = weekly_report(readings, registry, buckets=self.buckets)
+            weekly = merged.where(F.col("grain") == "week")
+            report = shape_report("week", rows_from_snapshots(weekly, registry), self.buckets)
             flagged = report.where(F.col("penalized")).select(*ALERT_COLUMNS)
-            write_table(flagged, f"{self.root}/penalty_alerts")
+            write_table(flagged, self.alerts_path)
 
     def table_path(self, grain: str) -> str:
         return f"{self.root}/{SUMMARY_TABLES[grain]}"
 
+    @property
+    def alerts_path(self) -> str:
+        return f"{self.root}/penalty_alerts"
+
     def tables(self, spark: SparkSession) -> DataFrame:
         """All published summaries tagged by grain, as ``refresh_all`` returns them."""
         union = None
@@ -110,15 +124,16 @@ def stream_summaries(
     checkpoint: str,
     trigger: dict | None = None,
 ):
-    """Start keeping ``publisher``'s summary tables current from the streamed ``feed``."""
-    writer = feed_maxima(feed).writeStream.outputMode("complete").foreachBatch(publisher)
+    """Start keeping ``publisher``'s tables current from the streamed ``feed``."""
+    state = grain_snapshots(feed, publisher.tracked_grains, publisher.buckets)
+    writer = state.writeStream.outputMode("complete").foreachBatch(publisher)
     return start(writer, checkpoint, trigger)
 
 
 def stream_penalty_alerts(
     feed: DataFrame,
     history: DataFrame,
-    registry_reader,
+    registry_reader: Callable[[], DataFrame],
     root: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -127,6 +142,7 @@ def stream_penalty_alerts(
 
     The alert table always equals the penalized rows of the weekly report over
     history plus feed; a week flagged earlier but not any more drops out.
+    ``history`` holds at least the weekly snapshots (``history_snapshots``).
     """
     publisher = SummaryPublisher(history, registry_reader, root, grains=(), alerts=True)
     return stream_summaries(feed, publisher, checkpoint, trigger)

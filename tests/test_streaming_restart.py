@@ -97,7 +97,7 @@ def test_replayed_batch_loads_nothing_twice(spark, odd_tables, scratch_dir):
 
 def test_stream_summaries_survive_restart(spark, odd_tables, scratch_dir):
     files = split_feed(spark, odd_tables, scratch_dir)
-    history = streaming.history_maxima(odd_tables.readings(), f"{scratch_dir}/history")
+    history = streaming.history_snapshots(odd_tables.readings(), f"{scratch_dir}/history", ("day",))
     publisher = streaming.SummaryPublisher(history, odd_tables.registry, scratch_dir, grains=("day",))
     run_in_two_phases(
         spark, files, f"{scratch_dir}/landing",
