@@ -4,6 +4,7 @@ from meterflow.functions.dates import (
     BUCKET_MODES,
     GRAINS,
     bucket_key,
+    bucket_number,
     calendar_day,
     day_of_month,
     hour_of_day,
@@ -20,6 +21,7 @@ __all__ = [
     "BUCKET_MODES",
     "GRAINS",
     "bucket_key",
+    "bucket_number",
     "calendar_day",
     "day_of_month",
     "hour_of_day",

@@ -100,3 +100,25 @@ def bucket_key(ts: Column, grain: str, buckets: str = "cyclic") -> Column:
     if buckets == "calendar":
         return _CALENDAR[grain](ts)
     raise ValueError(f"buckets must be one of {BUCKET_MODES}, not {buckets!r}")
+
+
+_CALENDAR_NUMBERS = {
+    "hour": lambda ts: F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts),
+    "day": lambda ts: F.unix_date(F.to_date(ts)).cast("bigint"),
+    "week": lambda ts: F.unix_date(week_start(ts)).cast("bigint"),
+    "month": lambda ts: F.year(ts).cast("bigint") * 12 + F.month(ts),
+}
+
+
+def bucket_number(ts: Column, grain: str, buckets: str = "cyclic") -> Column:
+    """The bucket of ``bucket_key`` as a BIGINT, one number per bucket.
+
+    Calendar buckets are numbered from the epoch with date arithmetic only
+    (days, hours since 1970, months since year 0), so no time zone is
+    involved; NULL times give NULL.
+    """
+    if buckets == "calendar":
+        if grain not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
+        return _CALENDAR_NUMBERS[grain](ts)
+    return bucket_key(ts, grain, buckets).cast("bigint")

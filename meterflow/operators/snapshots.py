@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.dates import bucket_key, hour_start
+from meterflow.functions.dates import bucket_number, hour_start
 
 
 def snapshot(readings: DataFrame, grain: str, buckets: str = "cyclic") -> DataFrame:
@@ -25,7 +25,7 @@ def snapshot(readings: DataFrame, grain: str, buckets: str = "cyclic") -> DataFr
     """
     return (
         readings.where(F.col("ssno").isNotNull())
-        .groupBy("ssno", bucket_key(F.col("date"), grain, buckets).alias("_bucket"))
+        .groupBy("ssno", bucket_number(F.col("date"), grain, buckets).alias("_bucket"))
         .agg(
             F.max("date").alias("date"),
             F.max("active").alias("active"),
@@ -39,8 +39,8 @@ def snapshot(readings: DataFrame, grain: str, buckets: str = "cyclic") -> DataFr
 def grain_snapshots(readings: DataFrame, grains, buckets: str = "cyclic") -> DataFrame:
     """Snapshots of several grains in one aggregation: (ssno, grain, bucket, maxima).
 
-    Each reading is tagged with its bucket key for every grain (as text, NULL
-    for a NULL date) and the tags are aggregated together, so the readings are
+    Each reading is tagged with its bucket number for every grain (NULL for a
+    NULL date) and the tags are aggregated together, so the readings are
     scanned once and combined map-side. With cyclic buckets a meter has at most
     24 + 31 + 54 + 12 buckets plus one NULL bucket per grain, however long its
     history, which bounds this table (and stream state built on it) by the
@@ -50,7 +50,7 @@ def grain_snapshots(readings: DataFrame, grains, buckets: str = "cyclic") -> Dat
         *[
             F.struct(
                 F.lit(g).alias("grain"),
-                bucket_key(F.col("date"), g, buckets).cast("string").alias("bucket"),
+                bucket_number(F.col("date"), g, buckets).alias("bucket"),
             )
             for g in grains
         ]

@@ -5,9 +5,10 @@ returns the table as read back. Rows get gapless ids ordered by meter, newest
 first; ``createdAt`` and ``updatedAt`` stay NULL. Owners missing from the users
 table are kept; ``owner checks`` are a separate job.
 
-``refresh_all`` compacts the readings once into hourly register maxima, writes
-that table, and builds all four summaries from it and from one checkpointed
-state of the registry, so the four tables describe the same inputs.
+``refresh_all`` reduces the readings in one aggregation pass to the register
+maxima of every bucket of every grain, writes that table, and builds all four
+summaries from it and from one checkpointed state of the registry, so the four
+tables describe the same inputs and the readings are scanned once.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.operators.ids import assign_ids
-from meterflow.operators.snapshots import as_readings, hourly_register_maxima
+from meterflow.operators.snapshots import grain_snapshots
 from meterflow.plans.reports import REPORTS, rows_from_snapshots, shape_report
-from meterflow.schemas import ALL_SUMMARIES, HOURLY_MAXIMA, RATIO_SUMMARY, SUMMARY
+from meterflow.schemas import ALL_SUMMARIES, GRAIN_SNAPSHOTS, RATIO_SUMMARY, SUMMARY
 from meterflow.sources.summaries import conform, read_summary, write_summary, write_table
 from meterflow.sources.workspace import ensure_checkpoint_dir
 
@@ -99,10 +100,10 @@ def refresh_hourly(readings, registry, path, buckets="cyclic") -> DataFrame:
     return refresh("hour", readings, registry, path, buckets)
 
 
-def compact_readings(readings: DataFrame, path: str) -> DataFrame:
-    """Write the hourly register maxima of ``readings`` to ``path`` and read them back."""
-    write_table(hourly_register_maxima(readings), path, HOURLY_MAXIMA)
-    return read_summary(readings.sparkSession, path, HOURLY_MAXIMA)
+def bucket_snapshots(readings: DataFrame, path: str, buckets: str = "cyclic") -> DataFrame:
+    """Write the bucket snapshots of all four grains to ``path`` in one pass and read them back."""
+    write_table(grain_snapshots(readings, tuple(SUMMARY_TABLES), buckets), path, GRAIN_SNAPSHOTS)
+    return read_summary(readings.sparkSession, path, GRAIN_SNAPSHOTS)
 
 
 def tag_grain(grain: str, table: DataFrame) -> DataFrame:
@@ -110,16 +111,16 @@ def tag_grain(grain: str, table: DataFrame) -> DataFrame:
     return conform(table.withColumn("grain", F.lit(grain)), ALL_SUMMARIES)
 
 
-def refresh_all_from_maxima(
-    maxima: DataFrame, registry: DataFrame, root: str, buckets: str = "cyclic"
+def refresh_all_from_snapshots(
+    snapshots: DataFrame, registry: DataFrame, root: str, buckets: str = "cyclic"
 ) -> DataFrame:
-    """Rebuild all four summaries under ``root`` from hourly register maxima."""
+    """Rebuild all four summaries under ``root`` from bucket snapshots of all grains."""
     ensure_checkpoint_dir(registry.sparkSession)
     registry = registry.checkpoint(eager=True)
-    readings = as_readings(maxima)
     tables = []
     for grain, name in SUMMARY_TABLES.items():
-        table = refresh(grain, readings, registry, f"{root.rstrip('/')}/{name}", buckets)
+        snaps = snapshots.where(F.col("grain") == grain)
+        table = refresh_from_snapshots(grain, snaps, registry, f"{root.rstrip('/')}/{name}", buckets)
         tables.append(tag_grain(grain, table))
     union = tables[0]
     for table in tables[1:]:
@@ -135,5 +136,5 @@ def refresh_all(
     Returns the four tables as read back, tagged with ``grain``; ratio columns
     are NULL on day and hour rows. Each table numbers its own ids from 1.
     """
-    maxima = compact_readings(readings, f"{root.rstrip('/')}/hourly_register_maxima")
-    return refresh_all_from_maxima(maxima, registry, root, buckets)
+    snapshots = bucket_snapshots(readings, f"{root.rstrip('/')}/bucket_snapshots", buckets)
+    return refresh_all_from_snapshots(snapshots, registry, root, buckets)

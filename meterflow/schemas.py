@@ -101,3 +101,9 @@ HOURLY_MAXIMA = struct(
     "ssno bigint, hour_start timestamp_ntz, max_date timestamp_ntz, max_active double, "
     "max_inductive double, max_capacitive double, readings bigint"
 )
+
+# Register maxima per meter, grain and bucket (see functions.bucket_number).
+GRAIN_SNAPSHOTS = struct(
+    "ssno bigint, grain string, bucket bigint, date timestamp_ntz, active double, "
+    "inductive double, capacitive double"
+)

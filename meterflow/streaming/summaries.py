@@ -30,16 +30,10 @@ from meterflow.plans.refresh import (
     tag_grain,
 )
 from meterflow.plans.reports import rows_from_snapshots, shape_report
-from meterflow.schemas import struct
+from meterflow.schemas import GRAIN_SNAPSHOTS
 from meterflow.sources.summaries import read_summary, write_table
 from meterflow.streaming.feed import start
 
-# Per-bucket register maxima of several grains.
-GRAIN_SNAPSHOTS = struct(
-    "ssno bigint, grain string, bucket string, date timestamp_ntz, active double, "
-    "inductive double, capacitive double"
-)
-
 # Columns of a penalty alert.
 ALERT_COLUMNS = (
     "ssno", "userId", "facility", "district", "date", "inductive_ratio", "capacitive_ratio",
