@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.dates import hour_of_day, hour_start, month_start, week_start
+from meterflow.operators.deltas import CAPACITIVE_LIMIT, INDUCTIVE_LIMIT
 from meterflow.operators.joins import registered
 
 # How far behind a meter's newest daily row a cyclic day bucket must be to count as stale.
 STALE_AFTER_DAYS = 31
 # Length of the top-consumer list.
 TOP_CONSUMERS = 10
+# Share of a penalty limit at which a ratio counts as a near miss.
+NEAR_MISS_SHARE = 0.9
 
 
 def penalized_meters(monthly: DataFrame) -> DataFrame:
@@ -237,3 +240,19 @@ def stale_cyclic_buckets(daily: DataFrame, days: int = STALE_AFTER_DAYS) -> Data
         )
         .distinct()
     )
+
+
+def penalty_near_misses(monthly: DataFrame, share: float = NEAR_MISS_SHARE) -> DataFrame:
+    """Meters not penalized in their latest month with a ratio at ``share`` of its limit or more.
+
+    An early warning: ``*_headroom`` is how many percentage points a ratio
+    may still rise before the meter is penalized.
+    """
+    near = (F.col("inductive_ratio") >= F.lit(share * INDUCTIVE_LIMIT)) | (
+        F.col("capacitive_ratio") >= F.lit(share * CAPACITIVE_LIMIT)
+    )
+    return monthly.where(~F.col("penalized") & near).select(
+        "ssno", "userId", "facility", "district", "date", "inductive_ratio", "capacitive_ratio",
+        (F.lit(float(INDUCTIVE_LIMIT)) - F.col("inductive_ratio")).alias("inductive_headroom"),
+        (F.lit(float(CAPACITIVE_LIMIT)) - F.col("capacitive_ratio")).alias("capacitive_headroom"),
+    )

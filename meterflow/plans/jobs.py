@@ -309,6 +309,10 @@ def penalized_meters_latest_month(spark: SparkSession, tables_dir: str) -> DataF
     return analytics.penalized_meters(monthly_report(spark, tables_dir))
 
 
+def penalty_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.penalty_near_misses(monthly_report_calendar(spark, tables_dir))
+
+
 def penalty_count_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.penalty_count_by_owner(weekly_report(spark, tables_dir))
 

@@ -37,6 +37,7 @@ EXACT = [
     "owner_changes_monthly_summary",
     "penalized_meters_latest_month",
     "penalty_count_by_owner",
+    "penalty_near_misses",
     "penalty_count_by_district",
     "top_consumers_latest_month",
     "penalty_status_changes",
