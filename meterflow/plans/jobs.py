@@ -428,7 +428,7 @@ def stream_arrival_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, tables_dir, "arrival_stats")
     query = streaming.arrival_stats(_feed(spark, t), folder, folder + "/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(folder + "/arrival_stats")
+    return streaming.monitors.read_arrival_stats(spark, folder)
 
 
 def _stream_summaries(spark: SparkSession, tables_dir: str, job: str, grains) -> tuple:

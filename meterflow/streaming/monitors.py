@@ -54,8 +54,16 @@ def quarantine_feed(feed: DataFrame, root: str, checkpoint: str, trigger: dict |
     return start(feed.writeStream.foreachBatch(quarantine), checkpoint, trigger)
 
 
+# Per-day arrival counts as stored: one partition folder per day.
+ARRIVAL_STATS = "deliveries bigint, messages bigint, late bigint, meters bigint, day date"
+
+
 class ArrivalTally:
-    """``foreachBatch`` function counting deliveries, new messages and late readings per day."""
+    """``foreachBatch`` function counting deliveries, new messages and late readings per day.
+
+    Only the days a micro-batch delivered on can change, so only their
+    partitions of the day-partitioned result are rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str, late_after_hours: float = LATE_AFTER_HOURS):
         self.spark = spark
@@ -82,27 +90,44 @@ class ArrivalTally:
             "ssno",
         )
         self.ledger.record(fresh, batch_id)
-        write_table(self.stats(), self.table_path)
+        touched = deliveries.select("day")
+        (
+            self.stats(touched)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(self.table_path)
+        )
 
-    def stats(self) -> DataFrame:
-        delivered = read_batches(self.spark, f"{self.root}/deliveries").groupBy("day").agg(
-            F.sum("deliveries").alias("deliveries")
+    def stats(self, days: DataFrame) -> DataFrame:
+        """Arrival counts of ``days`` (a frame of one ``day`` column) over all batches so far."""
+        delivered = (
+            read_batches(self.spark, f"{self.root}/deliveries")
+            .join(days, "day", "left_semi")
+            .groupBy("day")
+            .agg(F.sum("deliveries").alias("deliveries"))
         )
-        taken = read_batches(self.spark, f"{self.root}/messages")
+        taken = read_batches(self.spark, f"{self.root}/messages").join(days, "day", "left_semi")
         per_day = taken.groupBy("day").agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if("late").alias("late"),
             F.countDistinct("ssno").alias("meters"),
         )
-        return delivered.join(per_day, "day", "full").select(
-            "day",
+        return delivered.join(per_day, "day", "left").select(
             F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"),
             F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
             F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
             F.coalesce("meters", F.lit(0)).cast("bigint").alias("meters"),
+            "day",
         )
 
 
+def read_arrival_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The per-day arrival counts kept under ``root``, day first."""
+    table = spark.read.schema(ARRIVAL_STATS).parquet(f"{root.rstrip('/')}/arrival_stats")
+    return table.select("day", "deliveries", "messages", "late", "meters")
+
+
 def arrival_stats(feed: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
     """Start keeping per-day arrival counts of the feed current."""
     tally = ArrivalTally(feed.sparkSession, root)

@@ -123,7 +123,7 @@ def test_feed_monitors_survive_restart(spark, odd_tables, scratch_dir):
     assert_same_rows(
         quarantined.collect(), con.execute((SQL_DIR / "validate_feed.sql").read_text()).fetchall()
     )
-    stats = spark.read.parquet(f"{root}/a/arrival_stats")
+    stats = streaming.monitors.read_arrival_stats(spark, f"{root}/a")
     assert_same_rows(
         stats.collect(), con.execute((SQL_DIR / "stream_arrival_stats.sql").read_text()).fetchall()
     )
