@@ -42,9 +42,16 @@ class MessageLedger:
 
 
 def new_messages(batch: DataFrame, batch_id: int, ledger: MessageLedger) -> DataFrame:
-    """Messages whose first delivery is in this batch, one row each with its earliest arrival."""
+    """Messages whose first delivery is in this batch, one row each with its earliest arrival.
+
+    The ledger grows with every message ever taken, so it is never shuffled
+    against the batch: it is semi-joined with the batch's own message ids
+    (small, so Spark can broadcast them) and only the hits are anti-joined.
+    """
     messages = first_deliveries(batch)
     seen = ledger.prior(batch_id)
     if seen is None:
         return messages
-    return messages.join(seen.select("message_id"), "message_id", "left_anti")
+    ids = messages.select("message_id")
+    repeated = seen.select("message_id").join(ids, "message_id", "left_semi")
+    return messages.join(repeated, "message_id", "left_anti")
