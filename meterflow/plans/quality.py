@@ -65,15 +65,20 @@ def reading_violations(readings: DataFrame, registry: DataFrame) -> DataFrame:
 
     A comparison with NULL fails no rule except the NULL rules themselves.
     """
-    known = registered(registry).select("ssno").distinct().withColumn("_known", F.lit(True))
-    rows = readings.join(known, "ssno", "left")
+    # Readings are reduced to their distinct meters before meeting the registry;
+    # only the (few) unknown meters are joined back to the raw rows.
+    meters = readings.where(F.col("ssno").isNotNull()).select("ssno").distinct()
+    unknown = meters.join(registered(registry).select("ssno"), "ssno", "left_anti").withColumn(
+        "_unknown", F.lit(True)
+    )
+    rows = readings.join(unknown, "ssno", "left")
     reasons = _reasons(
         {
             "null_ssno": F.col("ssno").isNull(),
             "null_date": F.col("date").isNull(),
             "null_register": _null_register(),
             "negative_register": _negative_register(),
-            "unregistered": F.col("ssno").isNotNull() & F.col("_known").isNull(),
+            "unregistered": F.col("_unknown").isNotNull(),
             "read_after_insert": F.col("date") > F.col("createdAt"),
         }
     )
@@ -186,7 +191,9 @@ def facility_id_mismatches(readings: DataFrame, registry: DataFrame) -> DataFram
     """Readings whose facility code is none of the registry's codes for the meter.
 
     Only meters with at least one registry row are checked; registry NULLs
-    never match. ``registry_ids`` lists the meter's codes, sorted.
+    never match. ``registry_ids`` lists the meter's codes, sorted. The check
+    runs on the distinct (meter, code) pairs of the readings, combined
+    map-side; only the offending pairs are joined back to the raw rows.
     """
     codes = (
         registered(registry)
@@ -196,8 +203,10 @@ def facility_id_mismatches(readings: DataFrame, registry: DataFrame) -> DataFram
     rows = readings.where(F.col("ssno").isNotNull() & F.col("facility_id").isNotNull()).select(
         "id", "ssno", "facility_id"
     )
+    pairs = rows.select("ssno", "facility_id").distinct()
     matched = F.array_contains("registry_ids", F.col("facility_id").cast("bigint"))
-    return rows.join(codes, "ssno", "inner").where(~matched).select(
+    offending = pairs.join(codes, "ssno", "inner").where(~matched)
+    return rows.join(offending, ["ssno", "facility_id"], "inner").select(
         "id", "ssno", "facility_id", "registry_ids"
     )
 
