@@ -101,8 +101,12 @@ def refresh_hourly(readings, registry, path, buckets="cyclic") -> DataFrame:
 
 
 def bucket_snapshots(readings: DataFrame, path: str, buckets: str = "cyclic") -> DataFrame:
-    """Write the bucket snapshots of all four grains to ``path`` in one pass and read them back."""
-    write_table(grain_snapshots(readings, tuple(SUMMARY_TABLES), buckets), path, GRAIN_SNAPSHOTS)
+    """Write the bucket snapshots of all four grains to ``path`` in one pass and read them back.
+
+    The table has one folder per grain, so each summary reads only its own.
+    """
+    snapshots = grain_snapshots(readings, tuple(SUMMARY_TABLES), buckets)
+    write_table(snapshots, path, GRAIN_SNAPSHOTS, partition_by="grain")
     return read_summary(readings.sparkSession, path, GRAIN_SNAPSHOTS)
 
 

@@ -17,15 +17,21 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, schema: StructType | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``.
+def write_table(
+    df: DataFrame, path: str, schema: StructType | None = None, partition_by: str | None = None
+) -> None:
+    """Replace the Parquet table at ``path`` with ``df``, optionally one folder per
+    value of ``partition_by`` so that readers filtering on it skip the rest.
 
     The old files are removed only when the job commits, and a job that stops
     halfway leaves no commit marker, so the next run replaces everything.
     """
     if schema is not None:
         df = conform(df, schema)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 def write_summary(report: DataFrame, path: str, schema: StructType) -> None:
