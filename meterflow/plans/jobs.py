@@ -14,16 +14,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow import streaming
 from meterflow.operators import registry as registry_checks
 from meterflow.operators import sketches
 from meterflow.operators.snapshots import hourly_register_maxima as compact_hourly
-from meterflow.plans import analytics, owners, quality
+from meterflow.plans import analytics, owners, quality, reports
 from meterflow.plans import refresh as refresh_plans
-from meterflow.plans import reports
-from meterflow.sources.summaries import read_summary, write_table
 from meterflow.sources import tables as table_sources
+from meterflow.sources.summaries import read_summary, write_table
 from meterflow.sources.tables import Tables
-from meterflow import streaming
 from meterflow.sources.workspace import input_key, workspace
 
 # The meter the one-meter reports describe unless told otherwise: the bulk
