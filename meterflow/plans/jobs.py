@@ -430,20 +430,21 @@ def stream_arrival_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.monitors.read_arrival_stats(spark, folder)
 
 
-def _stream_summaries(spark: SparkSession, tables_dir: str, job: str, grains) -> tuple:
+def _stream_summaries(spark: SparkSession, tables_dir: str, job: str, grains) -> str:
+    """Run the summary stream for ``grains`` in a new run folder; return that folder."""
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, tables_dir, job)
-    history = streaming.history_snapshots(t.readings(), folder + "/history_snapshots", grains)
-    publisher = streaming.SummaryPublisher(history, t.registry, folder, grains=grains)
-    query = streaming.stream_summaries(_feed(spark, t), publisher, folder + "/checkpoint")
+    query = streaming.incremental_refresh(
+        _feed(spark, t), t.readings(), t.registry, folder, folder + "/checkpoint", grains
+    )
     query.awaitTermination()
-    return publisher
+    return folder
 
 
 def _one_summary(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
-    publisher = _stream_summaries(spark, tables_dir, f"stream_{grain}", (grain,))
-    schema = refresh_plans.SUMMARY_SCHEMAS[grain]
-    return read_summary(spark, publisher.table_path(grain), schema)
+    folder = _stream_summaries(spark, tables_dir, f"stream_{grain}", (grain,))
+    path = f"{folder}/{refresh_plans.SUMMARY_TABLES[grain]}"
+    return read_summary(spark, path, refresh_plans.SUMMARY_SCHEMAS[grain])
 
 
 def stream_refresh_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,7 +465,17 @@ def stream_refresh_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     grains = tuple(refresh_plans.SUMMARY_TABLES)
-    return _stream_summaries(spark, tables_dir, "stream_all", grains).tables(spark)
+    folder = _stream_summaries(spark, tables_dir, "stream_all", grains)
+    tables = [
+        refresh_plans.tag_grain(
+            g, read_summary(spark, f"{folder}/{name}", refresh_plans.SUMMARY_SCHEMAS[g])
+        )
+        for g, name in refresh_plans.SUMMARY_TABLES.items()
+    ]
+    union = tables[0]
+    for table in tables[1:]:
+        union = union.unionByName(table)
+    return union
 
 
 def stream_penalty_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

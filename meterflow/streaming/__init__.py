@@ -18,6 +18,7 @@ from meterflow.streaming.monitors import (
 from meterflow.streaming.summaries import (
     SummaryPublisher,
     history_snapshots,
+    incremental_refresh,
     stream_penalty_alerts,
     stream_summaries,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "arrival_stats",
     "feed_stream",
     "history_snapshots",
+    "incremental_refresh",
     "ingest_feed",
     "new_messages",
     "prepare_target",

@@ -124,6 +124,27 @@ def stream_summaries(
     return start(writer, checkpoint, trigger)
 
 
+def incremental_refresh(
+    feed: DataFrame,
+    readings: DataFrame,
+    registry_reader: Callable[[], DataFrame],
+    root: str,
+    checkpoint: str,
+    grains: Sequence[str] = ALL_GRAINS,
+    buckets: str = "cyclic",
+    trigger: dict | None = None,
+):
+    """Keep the summaries of ``grains`` under ``root`` current from the streamed ``feed``.
+
+    ``readings`` is the loaded history; its bucket maxima are computed once
+    here. After the stream has taken the whole feed, each table equals a full
+    refresh over the history plus every feed reading. Returns the query.
+    """
+    history = history_snapshots(readings, f"{root.rstrip('/')}/history_snapshots", grains, buckets)
+    publisher = SummaryPublisher(history, registry_reader, root, grains, buckets)
+    return stream_summaries(feed, publisher, checkpoint, trigger)
+
+
 def stream_penalty_alerts(
     feed: DataFrame,
     history: DataFrame,
