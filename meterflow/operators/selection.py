@@ -25,13 +25,14 @@ def latest_period(rows: DataFrame) -> DataFrame:
     """Keep one row per meter: the greatest date, first in the meter's order among ties.
 
     A NULL date is chosen only when the meter has no other. The first tie is
-    the copy that carries the real delta. Whole-partition aggregates over the
-    same meter partitioning reuse the sort of ``register_deltas``.
+    the copy that carries the real delta. Rows from ``fan_out_deltas`` carry
+    the answer as ``_latest``; other rows (with ``_rn``) are ranked here.
     """
+    if "_latest" in rows.columns:
+        return rows.where(F.col("_latest"))
     meter = Window.partitionBy("ssno")
-    latest = F.max("date").over(meter)
-    with_latest = rows.withColumn("_latest", latest)
-    first = F.min(F.when(F.col("date").eqNullSafe(F.col("_latest")), F.col("_rn"))).over(meter)
+    with_latest = rows.withColumn("_newest", F.max("date").over(meter))
+    first = F.min(F.when(F.col("date").eqNullSafe(F.col("_newest")), F.col("_rn"))).over(meter)
     return with_latest.withColumn("_first", first).where(F.col("_rn") == F.col("_first"))
 
 

@@ -12,10 +12,11 @@ restricts the report to one ssno; since every step works within one meter the
 values equal the all-meter report's, and the filter reaches the Parquet scans.
 ``readings`` may be raw readings or compacted hourly maxima (``as_readings``).
 
-Shuffles: a partial-then-final aggregate on (ssno, bucket), then one exchange
-on ssno that the registry joins and the meter window share. After aggregation
-a meter has at most one row per bucket and registry pairing, so no window
-partition grows with the number of readings.
+Shuffles: a partial-then-final aggregate on (ssno, bucket), then the bucket
+window on ssno, which the registry joins share. The window holds one row per
+bucket of a meter; owners and registry rows are ranked separately and paired
+with the buckets by a join, so neither the number of readings nor the number
+of registry copies of a meter grows any window partition.
 """
 
 from __future__ import annotations
@@ -29,9 +30,8 @@ from meterflow.operators.deltas import (
     ZERO_GUARD_WEEKLY,
     penalty_flag,
     reactive_ratios,
-    register_deltas,
 )
-from meterflow.operators.joins import attach_facility, attach_owner
+from meterflow.operators.fanout import fan_out_deltas
 from meterflow.operators.selection import drop_baseline, latest_period
 from meterflow.operators.snapshots import snapshot
 from meterflow.schemas import RATIO_COLUMNS, REPORT_COLUMNS
@@ -62,9 +62,14 @@ def consumption_rows(
 
 
 def rows_from_snapshots(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
-    """Report rows from per-bucket snapshots (ssno, date and the three register maxima)."""
+    """Report rows from per-bucket snapshots (ssno, date and the three register maxima).
+
+    Every snapshot pairs with every owner and every registry row of its meter;
+    see ``operators.fanout`` for how deltas and positions are assigned without
+    a window over the copies.
+    """
     snaps = snapshots.select("ssno", "date", "active", "inductive", "capacitive")
-    return register_deltas(attach_facility(attach_owner(snaps, registry), registry))
+    return fan_out_deltas(snaps, registry)
 
 
 def shape_report(

@@ -65,3 +65,26 @@ def test_calendar_deltas_telescope(spark):
     kept = rows.where(F.col("_rn") >= 2).agg(F.sum("_d_active")).first()[0]
     ends = rows.agg(F.max("active"), F.min("active")).first()
     assert kept == ends[0] - ends[1]
+
+
+def test_fan_out_equals_row_by_row_deltas(spark):
+    """The copy-free fan-out equals the row-by-row window over every registry pairing."""
+    from meterflow.operators.deltas import register_deltas
+    from meterflow.operators.fanout import fan_out_deltas
+    from meterflow.operators.joins import attach_facility, attach_owner
+    from meterflow.operators.snapshots import snapshot
+    from meterflow.sources.tables import Tables
+    from tests.conftest import data_dir
+
+    cols = ["ssno", "userId", "facility", "district", "date", "active", "inductive", "capacitive",
+            "active_cons", "inductive_cons", "capacitive_cons", "_d_active", "_d_inductive",
+            "_d_capacitive", "_prev_active", "_rn"]
+    odd = Tables(spark, data_dir("odd"))
+    for readings, registry in ((odd.readings(), odd.registry()),
+                               (golden.readings(spark), golden.registry(spark))):
+        for grain in ("hour", "day", "week", "month"):
+            for buckets in ("cyclic", "calendar"):
+                snaps = snapshot(readings, grain, buckets)
+                brute = register_deltas(attach_facility(attach_owner(snaps, registry), registry))
+                fast = fan_out_deltas(snaps, registry)
+                assert_same_rows(fast.select(*cols).collect(), brute.select(*cols).collect())
