@@ -43,23 +43,26 @@ def bucket_steps(snapshots: DataFrame) -> DataFrame:
 
 
 def registry_copies(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ranked distinct owners and ranked registry rows (facility, district) per meter."""
-    rows = registered(registry)
+    """Ranked distinct owners and ranked registry rows (facility, district) per meter.
+
+    One pass over the registry partitioned by meter: owners are ranked with
+    ``dense_rank`` (NULL first) and registry rows with ``row_number``.
+    """
     meter = Window.partitionBy("ssno")
-    owners = rows.select("ssno", "userId").distinct()
-    owners = owners.select(
-        "*",
-        F.row_number().over(meter.orderBy(F.col("userId").asc_nulls_first())).alias("_owner_rank"),
-        F.count(F.lit(1)).over(meter).alias("_owners"),
-    )
-    labels = rows.select("ssno", "facility", "district")
-    labels = labels.select(
-        "*",
+    ranked = registered(registry).select(
+        "ssno",
+        "userId",
+        "facility",
+        "district",
+        F.dense_rank().over(meter.orderBy(F.col("userId").asc_nulls_first())).alias("_owner_rank"),
         F.row_number()
         .over(meter.orderBy(F.col("facility").asc_nulls_first(), F.col("district").asc_nulls_first()))
         .alias("_label_rank"),
         F.count(F.lit(1)).over(meter).alias("_labels"),
     )
+    ranked = ranked.withColumn("_owners", F.max("_owner_rank").over(meter))
+    owners = ranked.select("ssno", "userId", "_owner_rank", "_owners").distinct()
+    labels = ranked.select("ssno", "facility", "district", "_label_rank", "_labels")
     return owners, labels
 
 
