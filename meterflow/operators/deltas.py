@@ -49,6 +49,10 @@ def previous_registers(rows: DataFrame) -> DataFrame:
 def register_deltas(rows: DataFrame) -> DataFrame:
     """Add the consumption of each register since the meter's previous row.
 
+    This is the row-by-row definition, a window over all of a meter's rows.
+    The reports use ``fanout.fan_out_deltas``, which gives the same columns
+    without a window over repeated registrations.
+
     Adds ``<x>_cons`` (rounded to 2 places), the unrounded deltas ``_d_<x>``,
     the previous active register ``_prev_active`` and the row's position
     ``_rn`` in the meter's order. A missing or NULL previous register counts
