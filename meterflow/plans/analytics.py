@@ -41,10 +41,20 @@ def _status_counts(prefix: str, suffix: str) -> list[F.Column]:
 
 def penalty_count_by_owner(weekly: DataFrame) -> DataFrame:
     """Per owner (NULL as one): weekly rows, how many are penalized, clear or unknown, and meters."""
-    return weekly.groupBy("userId").agg(
-        F.count(F.lit(1)).alias("weeks"),
-        *_status_counts("", "_weeks"),
-        F.countDistinct("ssno").alias("meters"),
+    # Per (owner, meter) first, so distinct meters are a plain count.
+    p = F.col("penalized")
+    per_meter = weekly.groupBy("userId", "ssno").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(p).alias("_penalized"),
+        F.count_if(~p).alias("_clear"),
+        F.count_if(p.isNull()).alias("_unknown"),
+    )
+    return per_meter.groupBy("userId").agg(
+        F.sum("_rows").alias("weeks"),
+        F.sum("_penalized").alias("penalized_weeks"),
+        F.sum("_clear").alias("clear_weeks"),
+        F.sum("_unknown").alias("unknown_weeks"),
+        F.count(F.lit(1)).alias("meters"),
     )
 
 
@@ -72,11 +82,13 @@ def top_consumers(monthly: DataFrame, n: int = TOP_CONSUMERS) -> DataFrame:
 
 def district_daily_consumption(daily_calendar: DataFrame) -> DataFrame:
     """Per district and calendar day: consumption sums and the meters reporting."""
-    return daily_calendar.groupBy("district", F.to_date("date").alias("day")).agg(
-        F.sum("active_cons").alias("active_cons"),
-        F.sum("inductive_cons").alias("inductive_cons"),
-        F.sum("capacitive_cons").alias("capacitive_cons"),
-        F.countDistinct("ssno").alias("meters"),
+    sums = ("active_cons", "inductive_cons", "capacitive_cons")
+    # Per (district, day, meter) first, so distinct meters are a plain count.
+    per_meter = daily_calendar.groupBy("district", F.to_date("date").alias("day"), "ssno").agg(
+        *[F.sum(c).alias(c) for c in sums]
+    )
+    return per_meter.groupBy("district", "day").agg(
+        *[F.sum(c).alias(c) for c in sums], F.count(F.lit(1)).alias("meters")
     )
 
 
@@ -90,12 +102,16 @@ def owner_monthly_consumption(history: DataFrame) -> DataFrame:
 
     ``history`` is ``monthly_history(..., keep_position=True)``.
     """
-    return _after_baseline(history).groupBy("userId", "month").agg(
-        F.sum("active_cons").alias("active_cons"),
-        F.sum("inductive_cons").alias("inductive_cons"),
-        F.sum("capacitive_cons").alias("capacitive_cons"),
-        F.countDistinct("ssno").alias("meters"),
-        F.countDistinct(F.when(F.col("penalized"), F.col("ssno"))).alias("penalized_meters"),
+    sums = ("active_cons", "inductive_cons", "capacitive_cons")
+    # Per (owner, month, meter) first, so distinct meters are plain counts.
+    per_meter = _after_baseline(history).groupBy("userId", "month", "ssno").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.max(F.coalesce(F.col("penalized"), F.lit(False))).alias("_penalized"),
+    )
+    return per_meter.groupBy("userId", "month").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.count(F.lit(1)).alias("meters"),
+        F.count_if("_penalized").alias("penalized_meters"),
     )
 
 
@@ -156,9 +172,12 @@ def weekly_penalty_streaks(weekly_calendar: DataFrame) -> DataFrame:
 def hourly_load_profile(hourly_calendar: DataFrame) -> DataFrame:
     """Each meter's average active consumption per hour of day over calendar hours."""
     rows = hourly_calendar.where(F.col("date").isNotNull())
-    profile = rows.groupBy("ssno", hour_of_day(F.col("date")).alias("hour")).agg(
-        F.countDistinct(hour_start(F.col("date"))).alias("hours"),
-        F.sum("active_cons").alias("_sum"),
+    # Per calendar hour first, so distinct hours are a plain count.
+    per_hour = rows.groupBy(
+        "ssno", hour_of_day(F.col("date")).alias("hour"), hour_start(F.col("date")).alias("_start")
+    ).agg(F.sum("active_cons").alias("_sum"))
+    profile = per_hour.groupBy("ssno", "hour").agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("_sum").alias("_sum")
     )
     return profile.select(
         "ssno", "hour", "hours", (F.col("_sum") / F.col("hours")).alias("avg_active_cons")
