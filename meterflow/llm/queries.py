@@ -8,21 +8,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import line_dedup, packing, quality_rules, secret_scan, token_files
+from meterflow.llm import decontamination, line_dedup, near_duplicates as simhash, packing, quality_rules, secret_scan, token_files
 from meterflow.sources.workspace import workspace
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without later copies of passages of three or more lines."""
-    return line_dedup.dedup_lines(_table(spark, folder, "documents")).select("doc_id", "text", "n_removed_lines")
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents")).select("doc_id", "text", "n_removed_lines")
 
 
 #: Labelled documents that quality rules are learned from, at most.
@@ -43,21 +43,33 @@ def quality_judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents fixed limits and learned rules keep, with the counts they rest on."""
-    judged = quality_judged(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    judged = quality_judged(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     counts = [F.col(f"statistics.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"), "rule")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1024 tokens."""
-    pieces = packing.pack_sequences(_table(spark, folder, "documents"), _tokenizer())
+    pieces = packing.pack_sequences(read_table(spark, folder, "documents"), default_tokenizer())
     length = (F.octet_length("tokens") / 4).cast("bigint")
     return pieces.select("doc_id", "start", length.alias("length"), F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, and where."""
+    found = decontamination.find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("benchmark_hits").alias("hit")).select("doc_id", "hit.*")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest document id among its near-duplicates."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, by kind and place."""
-    found = secret_scan.scan_secrets(_table(spark, folder, "documents"))
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
     base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
     of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select(
@@ -69,6 +81,6 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to token files and read every document back from them."""
     out = workspace(spark, "token_files", uuid.uuid4().hex)
-    token_files.write_token_files(_table(spark, folder, "documents"), out, _tokenizer())
+    token_files.write_token_files(read_table(spark, folder, "documents"), out, default_tokenizer())
     back = token_files.read_token_files(spark, out)
     return back.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
