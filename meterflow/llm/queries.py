@@ -8,7 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontamination, line_dedup, near_duplicates as simhash, packing, quality_rules, secret_scan, token_files
+from meterflow.llm import (
+    decontamination,
+    html_extraction,
+    language_model,
+    line_dedup,
+    packing,
+    quality_rules,
+    secret_scan,
+    token_files,
+    url_filter,
+)
+from meterflow.llm import near_duplicates as simhash
 from meterflow.sources.workspace import workspace
 
 
@@ -84,3 +95,34 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), out, default_tokenizer())
     back = token_files.read_token_files(spark, out)
     return back.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+URL_RULES = [
+    url_filter.UrlRule(False, "net", "/"),
+    url_filter.UrlRule(True, "example.net", "/en/"),
+    url_filter.UrlRule(False, "example.com", "/de/"),
+    url_filter.UrlRule(True, "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used, by their URL."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_extraction.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every text is to a model of four fifths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    held_out = lambda d: F.crc32(d.cast("string").cast("binary")) % 5 == 1
+    model = language_model.train(docs.where(~held_out(F.col("doc_id"))))
+    scores = language_model.score(docs, model)
+    return scores.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
+    )
