@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.tokens import END, TokenEncoder
+from meterflow.llm.tokens import END, shared_encoder
 
 _ID_BYTES = 4
 _BATCH_BYTES = 16_000_000
@@ -126,7 +126,7 @@ def pack_sequences(
     id_type = rows.schema["id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TokenEncoder(tokenizer), SequencePacker(length, pool_size)
+        encoder, packer = shared_encoder(tokenizer), SequencePacker(length, pool_size)
         first = TaskContext.get().partitionId() << 33
 
         def placed():

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.tokens import END, TokenEncoder
+from meterflow.llm.tokens import END, shared_encoder
 
 _BATCH_ROWS = 256
 _MANIFEST = "part int, path string, n_docs bigint, n_tokens bigint, length int"
@@ -109,7 +109,7 @@ def write_token_files(
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         dtype = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}"

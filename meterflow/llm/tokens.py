@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from array import array
 
+import numpy as np
+
 END_ID = 0
 END = array("I", [END_ID]).tobytes()
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
 class TokenEncoder:
@@ -18,19 +22,31 @@ class TokenEncoder:
     ``memo_bytes``; texts with a space after other white space are encoded in one go.
     """
 
-    def __init__(self, path: str, memo_bytes: int = 96_000_000):
+    def __init__(self, path: str, memo_bytes: int = 160_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread per Spark task
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # text that spells a special token stays text
         self.memo_bytes = memo_bytes
-        self._pieces: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self._led_by_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._led_by_space[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
+        self._pieces: dict[str, bytes] = {}
         self._held = 0
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces in one go; each begins at a token that begins with a space."""
+        if self._held > self.memo_bytes:
+            self._pieces.clear()
+            self._held = 0
+        ids = self._encode(" " + " ".join(new))
+        starts = (np.flatnonzero(self._led_by_space[np.frombuffer(ids, np.uint32)]) * 4).tolist()
+        self._pieces.update(zip(new, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]))
+        self._held += len(ids) + sum(map(len, new)) + 120 * len(new)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text``; none for an empty or missing text."""
@@ -38,18 +54,18 @@ class TokenEncoder:
             return b""
         head, *rest = text.split(" ")
         if not rest or not head or head[-1].isspace():
-            return self._encode([text])[0]
-        if self._held > self.memo_bytes:
-            self._pieces.clear()
-            self._held = 0
-        pieces = self._pieces
-        new = [x for x in set(rest) if x not in pieces]
-        if new:
-            for piece, ids in zip(new, self._encode([" " + x for x in new])):
-                cut_is_safe = piece and not piece[-1].isspace()
-                pieces[piece] = ids if cut_is_safe else None
-                self._held += len(ids) + len(piece) + 150
-        ids = [pieces[x] for x in rest]
+            return self._encode(text)
+        ids = list(map(self._pieces.get, rest))
         if None in ids:
-            return self._encode([text])[0]
-        return b"".join([*self._encode([head]), *ids])
+            new = list(dict.fromkeys(piece for piece, known in zip(rest, ids) if known is None))
+            if not all(new) or any(piece[-1].isspace() for piece in new):
+                return self._encode(text)
+            self._learn(new)
+            ids = [known or self._pieces[piece] for piece, known in zip(rest, ids)]
+        return b"".join([self._encode(head), *ids])
+
+
+@functools.cache
+def shared_encoder(path: str) -> TokenEncoder:
+    """The encoder of this process: a Spark worker keeps what it remembers from task to task."""
+    return TokenEncoder(path)
