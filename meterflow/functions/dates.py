@@ -69,7 +69,13 @@ def month_start(ts: Column) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours as a double, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3_600_000_000.0)
+    return microseconds_between(start, end).cast("double") / F.lit(3_600_000_000.0)
+
+
+def microseconds_between(start: Column, end: Column) -> Column:
+    """``end - start`` by the clock, without the hours a time zone skips or repeats."""
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
 
 
 _CYCLIC = {

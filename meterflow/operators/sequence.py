@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.dates import hour_start
+from meterflow.functions.dates import hour_start, hours_between
 
 
 def previous_reading(readings: DataFrame, value: str) -> DataFrame:
@@ -86,9 +86,7 @@ def gaps(readings: DataFrame, min_hours: float) -> DataFrame:
         F.lag("_last").over(by_block).alias("gap_start"),
         F.col("_first").alias("gap_end"),
     )
-    hours = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end")).cast(
-        "double"
-    ) / F.lit(3_600_000_000.0)
+    hours = hours_between(F.col("gap_start"), F.col("gap_end"))
     return (
         paired.where(F.col("gap_start").isNotNull())
         .withColumn("gap_hours", hours)

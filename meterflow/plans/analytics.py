@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.dates import hour_of_day, hour_start, month_start, week_start
+from meterflow.functions.dates import (
+    hour_of_day,
+    hour_start,
+    microseconds_between,
+    month_start,
+    week_start,
+)
 from meterflow.operators.deltas import CAPACITIVE_LIMIT, INDUCTIVE_LIMIT
 from meterflow.operators.joins import registered
 
@@ -238,6 +244,29 @@ def penalty_status_changes(history: DataFrame) -> DataFrame:
     ).select("ssno", "month", "penalized", "previous_month", "previous_penalized")
 
 
+def owner_penalty_history(history: DataFrame) -> DataFrame:
+    """Per owner and calendar month, the meters penalized then and how many were the month before too.
+
+    ``history`` is the calendar ``monthly_history``. Months without a
+    penalized meter have no row; a missing owner is an owner of its own.
+    """
+    penalized = (
+        history.where("penalized")
+        .select("userId", "ssno", month_start(F.col("date")).alias("month"))
+        .distinct()
+    )
+    before = F.lag("month").over(Window.partitionBy("userId", "ssno").orderBy("month"))
+    return (
+        penalized.withColumn("repeated", before.eqNullSafe(F.add_months("month", -1)))
+        .groupBy("userId", "month")
+        .agg(
+            F.count(F.lit(1)).alias("penalized_meters"),
+            F.count_if("repeated").alias("repeated_meters"),
+            F.array_sort(F.collect_list("ssno")).alias("ssnos"),
+        )
+    )
+
+
 def stale_cyclic_buckets(daily: DataFrame, days: int = STALE_AFTER_DAYS) -> DataFrame:
     """Cyclic day buckets still holding an old month, so the next row spans months.
 
@@ -245,7 +274,7 @@ def stale_cyclic_buckets(daily: DataFrame, days: int = STALE_AFTER_DAYS) -> Data
     meter's newest daily row.
     """
     latest = F.max("date").over(Window.partitionBy("ssno"))
-    behind_us = F.timestamp_diff("MICROSECOND", F.col("date"), F.col("latest_date"))
+    behind_us = microseconds_between(F.col("date"), F.col("latest_date"))
     day_us = 86_400_000_000
     return (
         daily.select("ssno", "date", latest.alias("latest_date"))

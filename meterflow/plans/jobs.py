@@ -65,6 +65,11 @@ def weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekly_report(t.readings(), t.registry())
 
 
+def weekly_report_all_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.weekly_report(t.readings(), t.registry(), all_rows=True)
+
+
 def weekly_report_unguarded(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.weekly_report_unguarded(t.readings(), t.registry())
@@ -359,6 +364,11 @@ def owner_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.owner_dashboard(t.users(), t.registry(), monthly)
 
 
+def owner_penalty_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.owner_penalty_history(reports.monthly_history(t.readings(), t.registry()))
+
+
 def stale_cyclic_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stale_cyclic_buckets(daily_report(spark, tables_dir))
 

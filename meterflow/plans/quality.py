@@ -89,17 +89,17 @@ def reading_violations(readings: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per message: its reading and its earliest arrival time.
+    """One row per message: its earliest arrival time and the reading as it came then.
 
-    A message always carries the same reading, so any copy's values do.
+    The whole row comes from that delivery: a NULL in it stays NULL, whatever
+    later deliveries carry.
     """
-    return feed.groupBy("message_id").agg(
+    reading = F.struct("ssno", "date", "active", "inductive", "capacitive", "hno", "facility_id")
+    first = feed.groupBy("message_id").agg(
         F.min("received_at").alias("received_at"),
-        *[
-            F.first(c, ignorenulls=True).alias(c)
-            for c in ("ssno", "date", "active", "inductive", "capacitive", "hno", "facility_id")
-        ],
+        F.min_by(reading, "received_at").alias("reading"),
     )
+    return first.select("message_id", "received_at", "reading.*")
 
 
 def feed_violations(messages: DataFrame) -> DataFrame:

@@ -77,15 +77,17 @@ def shape_report(
     rows: DataFrame,
     buckets: str = "cyclic",
     on_zero: float | None = ZERO_GUARD_WEEKLY,
+    all_rows: bool = False,
 ) -> DataFrame:
     """Ratios, row selection and columns of a grain's report from ``consumption_rows``.
 
     ``on_zero`` is the weekly zero guard (1, or ``UNGUARDED``); monthly always uses 0.
+    ``all_rows`` lifts the limit on a meter's hours, days or weeks in cyclic reports.
     """
     if grain in ("hour", "day"):
-        return project_report(drop_baseline(rows, _cap(grain, buckets)), with_ratios=False)
+        return project_report(drop_baseline(rows, None if all_rows else _cap(grain, buckets)), with_ratios=False)
     if grain == "week":
-        rows = drop_baseline(reactive_ratios(rows, on_zero), _cap("week", buckets))
+        rows = drop_baseline(reactive_ratios(rows, on_zero), None if all_rows else _cap("week", buckets))
         return project_report(penalty_flag(rows), with_ratios=True)
     if grain == "month":
         rows = latest_period(reactive_ratios(rows, ZERO_GUARD_MONTHLY))
@@ -136,16 +138,18 @@ def weekly_report(
     meter: int | None = None,
     buckets: str = "cyclic",
     on_zero: float | None = ZERO_GUARD_WEEKLY,
+    all_rows: bool = False,
 ) -> DataFrame:
     """Weekly consumption, reactive ratios and penalty flag per registered meter.
 
     Cyclic buckets are Sunday-based week numbers (0-53, years ignored);
     calendar buckets are real weeks starting on Sunday. Ratios are 1 for a
     week without active consumption. The baseline row is dropped; cyclic
-    reports keep the next 100.
+    reports keep the next 100, which cuts off the newest weeks of a meter
+    registered several times unless ``all_rows`` is set.
     """
     rows = consumption_rows(readings, registry, "week", buckets, meter)
-    return shape_report("week", rows, buckets, on_zero)
+    return shape_report("week", rows, buckets, on_zero, all_rows)
 
 
 def weekly_report_unguarded(

@@ -1,15 +1,18 @@
 """Scans of the meter tables with their fixed schemas.
 
-A scan never infers types from the data. It compares the Parquet footers with
-the declared schema and fails on any difference in column names, order or
-types, then reads with the declared schema so that Catalyst can prune columns
+A scan never infers types from the data. It compares the footer of every
+Parquet file with the declared schema and fails on any difference in column
+names, order or types, then reads with the declared schema so that Catalyst can prune columns
 and push filters into the Parquet reader.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,24 +28,41 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+#: Files found to have a schema, so that later scans of a table check new files only.
+_checked: set[tuple[str, str]] = set()
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None if it does not exist yet. Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_fixed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``, failing if the files disagree.
 
-    Footers of all files are merged for the check, so a type conflict between
-    files is an error too. No row is read for the check. Files in subfolders
-    belong to the table too (appended loads live in folders of their own).
+    Each file's own footer is compared, so one incomplete file among others is
+    an error too; no row is read for that, and files seen before are not
+    looked at again. Files in subfolders belong to the table too (appended
+    loads live in folders of their own).
     """
-    found = (
-        spark.read.option("mergeSchema", "true")
-        .option("recursiveFileLookup", "true")
-        .parquet(path)
-        .schema
-    )
-    if _shape(found) != _shape(schema):
-        raise SchemaMismatch(
-            f"{path}: files have columns ({ddl(found)}), expected ({ddl(schema)})"
-        )
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    expected = ddl(schema)
+    new = [f for f in map(unquote, rows.inputFiles()) if (f, expected) not in _checked]
+
+    def check(file: str) -> None:
+        found = spark.read.parquet(file).schema
+        if _shape(found) != _shape(schema):
+            raise SchemaMismatch(f"{file}: columns are ({ddl(found)}), expected ({expected})")
+        _checked.add((file, expected))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(check, new))
+    return rows
 
 
 def scan_readings(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so any executor can read what another wrote and a
-lost executor's work can be recomputed. ``meterflow.workspace`` overrides the
+lost executor's work can be recomputed. ``spark.meterflow.workspace`` overrides the
 location. Only a local session with neither setting gets a fresh folder of its
 own; a cluster session without one is an error, because a machine-local folder
 would be invisible to the other nodes.
@@ -15,7 +15,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-WORKSPACE_CONF = "meterflow.workspace"
+WORKSPACE_CONF = "spark.meterflow.workspace"
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -9,35 +9,27 @@ message_id). Values are loaded as they are; checking is a separate job.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators.ids import number_rows
 from meterflow.schemas import READINGS
 from meterflow.sources.summaries import write_table
-from meterflow.sources.tables import scan_readings
+from meterflow.sources.tables import read_if_written, scan_readings
 from meterflow.streaming.feed import start
 from meterflow.streaming.ledger import MessageLedger, new_messages
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def prepare_target(readings: DataFrame, table_path: str, state_path: str) -> None:
     """Seed a readings table folder with ``readings`` unless a load has already started."""
-    if _read_or_none(readings.sparkSession, f"{state_path}/start") is None:
+    if read_if_written(readings.sparkSession, f"{state_path}/start") is None:
         write_table(readings, f"{table_path}/initial", READINGS)
 
 
 def _start_id(spark: SparkSession, table_path: str, state_path: str) -> int:
     """The largest id before the first load, recorded once so restarts agree on it."""
     marker = f"{state_path}/start"
-    recorded = _read_or_none(spark, marker)
+    recorded = read_if_written(spark, marker)
     if recorded is None:
         largest = scan_readings(spark, table_path).agg(F.max("id")).first()[0]
         spark.createDataFrame([(int(largest or 0),)], "largest_id bigint").write.mode(

@@ -8,11 +8,11 @@ and replaces its own partition, so replaying a batch gives the same result.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.plans.quality import first_deliveries
+from meterflow.sources.tables import read_if_written
 
 
 class MessageLedger:
@@ -24,11 +24,8 @@ class MessageLedger:
 
     def prior(self, batch_id: int) -> DataFrame | None:
         """Ledger rows recorded by batches before ``batch_id``; None if there are none."""
-        try:
-            rows = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-        return rows.where(F.col("batch") < F.lit(batch_id))
+        rows = read_if_written(self.spark, self.path)
+        return None if rows is None else rows.where(F.col("batch") < F.lit(batch_id))
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """Replace this batch's ledger partition with ``rows``."""

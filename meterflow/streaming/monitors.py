@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.dates import hours_between
 from meterflow.plans.quality import LATE_AFTER_HOURS, feed_violations
 from meterflow.sources.summaries import write_table
+from meterflow.sources.tables import read_if_written
 from meterflow.streaming.feed import start
 from meterflow.streaming.ledger import MessageLedger, new_messages
 
@@ -25,10 +25,8 @@ def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batch partitions written under ``path``, without the batch column."""
-    try:
-        return spark.read.parquet(path).drop("batch")
-    except AnalysisException:
-        return None
+    rows = read_if_written(spark, path)
+    return None if rows is None else rows.drop("batch")
 
 
 class FeedQuarantine:

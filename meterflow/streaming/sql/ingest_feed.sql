@@ -1,9 +1,8 @@
 -- The readings table after loading each feed message once, numbered after the largest id (DuckDB dialect).
 WITH messages AS (
-    SELECT message_id, min(received_at) AS received_at, max(ssno) AS ssno, max(date) AS date,
-           max(active) AS active, max(inductive) AS inductive, max(capacitive) AS capacitive,
-           max(hno) AS hno, max(facility_id) AS facility_id
-    FROM reading_feed GROUP BY message_id
+    SELECT message_id, received_at, ssno, date, active, inductive, capacitive, hno, facility_id
+    FROM reading_feed
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at) = 1
 )
 SELECT * FROM consumptions
 UNION ALL

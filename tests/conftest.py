@@ -26,7 +26,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("meterflow.workspace", os.path.join(scratch, "workspace"))
+        .config("spark.meterflow.workspace", os.path.join(scratch, "workspace"))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
