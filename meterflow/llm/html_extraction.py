@@ -15,6 +15,7 @@ for each, so a host may have any number of pages.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.sources.workspace import ensure_checkpoint_dir
+from meterflow.sources.workspace import ensure_checkpoint_dir, workspace
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -117,7 +118,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
 
     Pages that are equal count once, so copies don't turn an article into a template.
     """
-    rows = tokens(pages.select("host", F.xxhash64("html").alias("page"), "html").dropDuplicates(["host", "page"]))
+    rows = tokens(pages.select("host", F.xxhash64("html").alias("page"), "html")).distinct()
     vectors = rows.groupBy("host", "token", "slot").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars")
     ).checkpoint()
@@ -164,7 +165,10 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     ensure_checkpoint_dir(pages.sparkSession)
     host = F.lower(F.coalesce(F.regexp_extract(url_column, r"://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).cast("string").alias("html"), host.alias("host"))
-    templates = deduce_templates(rows).checkpoint()
+    # Read back from files, its size is known: Spark then broadcasts a small table and leaves the pages in place.
+    folder = workspace(pages.sparkSession, "page_templates", uuid.uuid4().hex)
+    deduce_templates(rows).write.parquet(folder)
+    templates = pages.sparkSession.read.parquet(folder)
     joined = rows.join(templates, "host", "left").select("id", "url", "html", "fixed", "slots")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
