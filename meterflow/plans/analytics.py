@@ -17,8 +17,11 @@ from meterflow.functions.dates import (
     month_start,
     week_start,
 )
+from meterflow.functions.numeric import round_half_even
+from meterflow.operators.corrections import hourly_rises, risen
 from meterflow.operators.deltas import CAPACITIVE_LIMIT, INDUCTIVE_LIMIT
 from meterflow.operators.joins import registered
+from meterflow.schemas import REGISTERS
 
 # How far behind a meter's newest daily row a cyclic day bucket must be to count as stale.
 STALE_AFTER_DAYS = 31
@@ -26,6 +29,7 @@ STALE_AFTER_DAYS = 31
 TOP_CONSUMERS = 10
 # Share of a penalty limit at which a ratio counts as a near miss.
 NEAR_MISS_SHARE = 0.9
+_HOUR_US = 3_600_000_000
 
 
 def penalized_meters(monthly: DataFrame) -> DataFrame:
@@ -304,3 +308,66 @@ def penalty_near_misses(monthly: DataFrame, share: float = NEAR_MISS_SHARE) -> D
         (F.lit(float(INDUCTIVE_LIMIT)) - F.col("inductive_ratio")).alias("inductive_headroom"),
         (F.lit(float(CAPACITIVE_LIMIT)) - F.col("capacitive_ratio")).alias("capacitive_headroom"),
     )
+
+
+def corrected_monthly_consumption(readings: DataFrame) -> DataFrame:
+    """Each meter's real consumption per calendar month, with reactive ratios and penalty.
+
+    See ``operators.corrections`` for what counts: meter swaps add nothing,
+    spikes and dips are left out. A register without readings to compare in a
+    month has NULL consumption.
+    """
+
+    def used(x: str) -> F.Column:
+        inside = F.col(x)["inside"]
+        first = risen(F.col(x)["first"]["value"] - F.col(x)["before"]["value"])
+        return F.sum(F.coalesce(inside + first, inside, first)).alias(f"{x}_cons")
+
+    def ratio(x: str) -> F.Column:
+        share = F.try_divide(F.lit(100.0) * F.col(f"{x}_cons"), F.col("active_cons"))
+        return F.when(F.col("active_cons") == 0, F.lit(0.0)).otherwise(share).alias(f"{x}_ratio")
+
+    months = hourly_rises(readings).groupBy("ssno", month_start(F.col("hour")).alias("month")).agg(*map(used, REGISTERS))
+    rows = months.where(F.coalesce(*[f"{x}_cons" for x in REGISTERS]).isNotNull())
+    rows = rows.select("*", ratio("inductive"), ratio("capacitive"))
+    reaches = lambda x, limit: round_half_even(F.col(f"{x}_ratio"), 4) >= F.lit(limit)
+    penalized = reaches("inductive", INDUCTIVE_LIMIT) | reaches("capacitive", CAPACITIVE_LIMIT)
+    return rows.select(
+        "ssno", "month", "active_cons", "inductive_cons", "capacitive_cons",
+        "inductive_ratio", "capacitive_ratio", penalized.alias("penalized"),
+    )
+
+
+def city_load_curve(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Active energy used in each city and calendar hour, and how many meters tell about it.
+
+    A rise between two readings is spread evenly over the time between them,
+    so meters read at any interval add up. A meter counts once in every city
+    it is registered in.
+    """
+    hours = hourly_rises(readings, ["active"]).select("ssno", "hour", "active.*")
+    inside = hours.where("rises > 0").select("ssno", F.col("hour").alias("hour_start"), F.col("inside").alias("used"))
+    span = microseconds_between(F.col("before.date"), F.col("first.date"))
+    steps = microseconds_between(hour_start(F.col("before.date")), F.col("hour")) / F.lit(_HOUR_US)
+    across = hours.where("first.value >= before.value").select(
+        "ssno",
+        (F.col("first.value") - F.col("before.value")).alias("rise"),
+        span.alias("span"),
+        hour_start(F.col("before.date")).alias("from_hour"),
+        microseconds_between(hour_start(F.col("before.date")), F.col("before.date")).alias("begins"),
+        F.explode(F.sequence(F.lit(0), steps.cast("int"))).alias("step"),
+    )
+    begins = F.greatest(F.col("begins"), F.col("step") * F.lit(_HOUR_US))
+    ends = F.least(F.col("begins") + F.col("span"), (F.col("step") + 1) * F.lit(_HOUR_US))
+    across = across.where(ends > begins).select(
+        "ssno",
+        (F.col("from_hour") + F.make_dt_interval(F.lit(0), F.col("step"))).alias("hour_start"),
+        (F.col("rise") * (ends - begins) / F.col("span")).alias("used"),
+    )
+    per_meter = inside.unionByName(across).groupBy("ssno", "hour_start").agg(F.sum("used").alias("used"))
+    cities = registry.where(F.col("ssno").isNotNull()).select("ssno", "city").distinct()
+    return (
+        per_meter.join(cities, "ssno")
+        .groupBy("city", "hour_start")
+        .agg(F.sum("used").alias("active_cons"), F.count(F.lit(1)).alias("meters"))
+    )

@@ -369,6 +369,15 @@ def owner_penalty_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.owner_penalty_history(reports.monthly_history(t.readings(), t.registry()))
 
 
+def corrected_monthly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.corrected_monthly_consumption(Tables(spark, tables_dir).readings())
+
+
+def city_load_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.city_load_curve(t.readings(), t.registry())
+
+
 def stale_cyclic_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.stale_cyclic_buckets(daily_report(spark, tables_dir))
 

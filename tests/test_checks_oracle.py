@@ -51,6 +51,8 @@ SUMMED = [
     "month_over_month_change",
     "hourly_load_profile",
     "owner_dashboard",
+    "corrected_monthly_consumption",
+    "city_load_curve",
 ]
 
 
