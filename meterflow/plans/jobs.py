@@ -20,10 +20,9 @@ from meterflow.operators import sketches
 from meterflow.operators.snapshots import hourly_register_maxima as compact_hourly
 from meterflow.plans import analytics, owners, quality, reports
 from meterflow.plans import refresh as refresh_plans
-from meterflow.sources import tables as table_sources
 from meterflow.sources.summaries import read_summary, write_table
 from meterflow.sources.tables import Tables
-from meterflow.sources.workspace import input_key, workspace
+from meterflow.sources.workspace import content_key, input_key, workspace
 
 # The meter the one-meter reports describe unless told otherwise: the bulk
 # meter, which sends the most readings.
@@ -409,28 +408,25 @@ def _feed(spark: SparkSession, t: Tables) -> DataFrame:
     return streaming.feed_stream(spark, t.path("reading_feed"))
 
 
-def _load_feed(spark: SparkSession, tables_dir: str, folder: str) -> str:
-    """Load the feed into a copy of the readings table under ``folder``; return its path."""
-    t = Tables(spark, tables_dir)
-    table, state = folder + "/consumptions", folder + "/state"
-    streaming.prepare_target(t.readings(), table, state)
-    query = streaming.ingest_feed(_feed(spark, t), table, state, folder + "/checkpoint")
-    query.awaitTermination()
-    return table
-
-
 def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings with every feed message loaded once; the readings' own files stay as they are."""
+    t = Tables(spark, tables_dir)
     folder = run_folder(spark, tables_dir, "ingest")
-    return table_sources.scan_readings(spark, _load_feed(spark, tables_dir, folder))
+    table = folder + "/loaded"
+    query = streaming.ingest_feed(_feed(spark, t), t.readings(), table, folder + "/state", folder + "/checkpoint")
+    query.awaitTermination()
+    return streaming.with_loaded(t.readings(), table)
 
 
 def daily_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the feed, then run the full refresh over the loaded readings."""
-    folder = run_folder(spark, tables_dir, "daily_update")
-    table = _load_feed(spark, tables_dir, folder)
+    """Load what is new in the feed since the last call, then refresh all summaries.
+
+    Loaded messages are kept for as long as the readings table is the same;
+    a changed one starts afresh.
+    """
     t = Tables(spark, tables_dir)
-    root = folder + "/summaries"
-    return refresh_plans.refresh_all(table_sources.scan_readings(spark, table), t.registry(), root)
+    root = job_folder(spark, tables_dir, "daily") + "/" + content_key(spark, t.path("consumptions"))
+    return streaming.daily_update(_feed(spark, t), t.readings(), t.registry(), root)
 
 
 def validate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
 _checked: set[tuple[str, str]] = set()
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
     """The Parquet table at ``path``; None if it does not exist yet. Any other error is raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

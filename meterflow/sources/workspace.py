@@ -14,6 +14,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "spark.meterflow.workspace"
 
@@ -56,3 +57,10 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 def input_key(location: str) -> str:
     """Short stable key of an input location, for naming workspace folders."""
     return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+
+
+def content_key(spark: SparkSession, path: str) -> str:
+    """Short key of the files at ``path``: their names, sizes and times, not their contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", "modificationTime")
+    return hashlib.sha1(str(files.agg(F.count("*"), F.bit_xor(each)).first()).encode()).hexdigest()[:12]

@@ -6,8 +6,9 @@ wrote, and the stream checkpoint records which batches are done. Together this
 makes each job's output exactly-once across stops and restarts.
 """
 
+from meterflow.streaming.daily import DailyTables, daily_update
 from meterflow.streaming.feed import feed_stream
-from meterflow.streaming.ingest import FeedLoader, ingest_feed, prepare_target
+from meterflow.streaming.ingest import FeedLoader, ingest_feed, with_loaded
 from meterflow.streaming.ledger import MessageLedger, new_messages
 from meterflow.streaming.monitors import (
     ArrivalTally,
@@ -25,18 +26,20 @@ from meterflow.streaming.summaries import (
 
 __all__ = [
     "ArrivalTally",
+    "DailyTables",
     "FeedLoader",
     "FeedQuarantine",
     "MessageLedger",
     "SummaryPublisher",
     "arrival_stats",
+    "daily_update",
     "feed_stream",
     "history_snapshots",
     "incremental_refresh",
     "ingest_feed",
     "new_messages",
-    "prepare_target",
     "quarantine_feed",
     "stream_penalty_alerts",
     "stream_summaries",
+    "with_loaded",
 ]

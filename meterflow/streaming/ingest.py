@@ -1,15 +1,16 @@
 """Loading the arrival feed into the readings table exactly once per message.
 
-The readings table is a folder: its initial rows, plus one subfolder per
-micro-batch of loaded feed messages. A message becomes one reading with
-``createdAt = updatedAt`` = its earliest arrival, and id = the table's largest
+The readings from before the first load stay where they are. Loaded messages
+go to a table of their own, one subfolder per micro-batch, and
+``with_loaded`` reads both as one. A message becomes one reading with
+``createdAt = updatedAt`` = its earliest arrival, and id = the largest
 id before the first load + the message's rank by (earliest arrival,
 message_id). Values are loaded as they are; checking is a separate job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.ids import number_rows
@@ -20,21 +21,21 @@ from meterflow.streaming.feed import start
 from meterflow.streaming.ledger import MessageLedger, new_messages
 
 
-def prepare_target(readings: DataFrame, table_path: str, state_path: str) -> None:
-    """Seed a readings table folder with ``readings`` unless a load has already started."""
-    if read_if_written(readings.sparkSession, f"{state_path}/start") is None:
-        write_table(readings, f"{table_path}/initial", READINGS)
+def with_loaded(history: DataFrame, table_path: str) -> DataFrame:
+    """The readings from before the first load and all messages loaded to ``table_path``."""
+    spark = history.sparkSession
+    if read_if_written(spark, table_path, recursiveFileLookup="true") is None:
+        return history
+    return history.unionByName(scan_readings(spark, table_path))
 
 
-def _start_id(spark: SparkSession, table_path: str, state_path: str) -> int:
+def _start_id(history: DataFrame, state_path: str) -> int:
     """The largest id before the first load, recorded once so restarts agree on it."""
-    marker = f"{state_path}/start"
+    spark, marker = history.sparkSession, f"{state_path}/start"
     recorded = read_if_written(spark, marker)
     if recorded is None:
-        largest = scan_readings(spark, table_path).agg(F.max("id")).first()[0]
-        spark.createDataFrame([(int(largest or 0),)], "largest_id bigint").write.mode(
-            "overwrite"
-        ).parquet(marker)
+        largest = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("largest_id"))
+        largest.write.mode("overwrite").parquet(marker)
         recorded = spark.read.parquet(marker)
     return int(recorded.first()["largest_id"])
 
@@ -42,10 +43,13 @@ def _start_id(spark: SparkSession, table_path: str, state_path: str) -> int:
 class FeedLoader:
     """The ``foreachBatch`` function of the feed load; callable as ``(batch, batch_id)``."""
 
-    def __init__(self, spark: SparkSession, table_path: str, state_path: str):
+    def __init__(self, history: DataFrame, table_path: str, state_path: str):
         self.table_path = table_path
-        self.largest_id = _start_id(spark, table_path, state_path)
-        self.ledger = MessageLedger(spark, f"{state_path}/ledger")
+        self.largest_id = _start_id(history, state_path)
+        self.ledger = MessageLedger(history.sparkSession, f"{state_path}/ledger")
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.table_path}/feed_batch_{batch_id:012d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = new_messages(batch, batch_id, self.ledger)
@@ -60,21 +64,22 @@ class FeedLoader:
         rows = numbered.withColumn("createdAt", F.col("received_at")).withColumn(
             "updatedAt", F.col("received_at")
         )
-        write_table(rows, f"{self.table_path}/feed_batch_{batch_id:012d}", READINGS)
+        write_table(rows, self.batch_path(batch_id), READINGS)
 
 
 def ingest_feed(
     feed: DataFrame,
+    history: DataFrame,
     table_path: str,
     state_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ):
-    """Start appending the streamed ``feed`` to the readings table at ``table_path``.
+    """Start loading the streamed ``feed`` into the table at ``table_path``.
 
-    ``state_path`` keeps the message ledger and the starting id; ``checkpoint``
+    ``history`` holds the readings from before the first load. ``state_path`` keeps the message ledger and the starting id; ``checkpoint``
     is the stream's checkpoint. Redeliveries and copies add nothing, and a
     stop and restart anywhere loads no message twice and misses none.
     """
-    loader = FeedLoader(feed.sparkSession, table_path, state_path)
+    loader = FeedLoader(history, table_path, state_path)
     return start(feed.writeStream.foreachBatch(loader), checkpoint, trigger)

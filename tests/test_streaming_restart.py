@@ -72,19 +72,17 @@ def odd_tables(spark):
 def test_ingest_survives_restart(spark, odd_tables, scratch_dir):
     files = split_feed(spark, odd_tables, scratch_dir)
     table, state = f"{scratch_dir}/consumptions", f"{scratch_dir}/state"
-    streaming.prepare_target(odd_tables.readings(), table, state)
     run_in_two_phases(
         spark, files, f"{scratch_dir}/landing",
-        lambda feed: streaming.ingest_feed(feed, table, state, f"{scratch_dir}/checkpoint"),
+        lambda feed: streaming.ingest_feed(feed, odd_tables.readings(), table, state, f"{scratch_dir}/checkpoint"),
     )
     expected = duck_views(data_dir("odd")).execute((SQL_DIR / "ingest_feed.sql").read_text())
-    assert_same_rows(scan_readings(spark, table).collect(), expected.fetchall())
+    assert_same_rows(streaming.with_loaded(odd_tables.readings(), table).collect(), expected.fetchall())
 
 
 def test_replayed_batch_loads_nothing_twice(spark, odd_tables, scratch_dir):
     table, state = f"{scratch_dir}/consumptions", f"{scratch_dir}/state"
-    streaming.prepare_target(odd_tables.readings(), table, state)
-    loader = streaming.FeedLoader(spark, table, state)
+    loader = streaming.FeedLoader(odd_tables.readings(), table, state)
     batch = odd_tables.feed()
     loader(batch, 0)
     once = scan_readings(spark, table).collect()
