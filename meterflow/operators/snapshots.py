@@ -108,17 +108,18 @@ def snapshot_calendar(readings: DataFrame, grain: str) -> DataFrame:
     return snapshot(readings, grain, "calendar")
 
 
-def hourly_register_maxima(readings: DataFrame) -> DataFrame:
+def hourly_register_maxima(readings: DataFrame, *by: str) -> DataFrame:
     """Compact readings to one row per (ssno, calendar hour) with register maxima.
 
     Readings with a NULL date form one row with a NULL hour_start. ``readings``
     counts rows, repeated readings included. Every hourly, daily, weekly and
     monthly bucket is a union of calendar hours, so all reports can be built
-    from this table instead of the raw readings.
+    from this table instead of the raw readings. Columns named in ``by`` are
+    grouped by as well.
     """
     return (
         readings.where(F.col("ssno").isNotNull())
-        .groupBy("ssno", hour_start(F.col("date")).alias("hour_start"))
+        .groupBy(*by, "ssno", hour_start(F.col("date")).alias("hour_start"))
         .agg(
             F.max("date").alias("max_date"),
             F.max("active").alias("max_active"),

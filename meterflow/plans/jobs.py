@@ -429,6 +429,25 @@ def daily_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.daily_update(_feed(spark, t), t.readings(), t.registry(), root)
 
 
+def summary_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading the feed and applying the owner changes does to the summaries."""
+    t = Tables(spark, tables_dir)
+    folder = run_folder(spark, tables_dir, "summary_diff")
+    before = refresh_plans.refresh_all(t.readings(), t.registry(), folder + "/before")
+    changes = t.owner_changes()
+    kept = owners.delete_owners(t.registry(), changes, folder + "/firm_list_without_deleted")
+    registry = owners.renumber_owners(kept, changes, folder + "/firm_list_renumbered")
+    after = refresh_plans.refresh_all(ingest_feed(spark, tables_dir), registry, folder + "/after")
+    return refresh_plans.summary_diff(before, after)
+
+
+def stream_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly register maxima of the readings with the feed folded in, day by day."""
+    t = Tables(spark, tables_dir)
+    folder = run_folder(spark, tables_dir, "compaction")
+    return streaming.compact_feed(_feed(spark, t), t.readings(), folder, folder + "/checkpoint")
+
+
 def validate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     folder = run_folder(spark, tables_dir, "feed_quarantine")

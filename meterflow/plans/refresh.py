@@ -142,3 +142,17 @@ def refresh_all(
     """
     snapshots = bucket_snapshots(readings, f"{root.rstrip('/')}/bucket_snapshots", buckets)
     return refresh_all_from_snapshots(snapshots, registry, root, buckets)
+
+
+def summary_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Summary rows that two full refreshes (see ``refresh_all``) don't hold equally often.
+
+    Ids and times are ignored and NULLs are equal. A changed row appears with
+    its old and with its new values; ``before_rows`` and ``after_rows`` count its copies.
+    """
+    columns = [c for c in ALL_SUMMARIES.fieldNames() if c not in ("id", "createdAt", "updatedAt")]
+    both = before.select(*columns, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
+        after.select(*columns, F.lit(0).alias("_before"), F.lit(1).alias("_after"))
+    )
+    counted = both.groupBy(*columns).agg(F.sum("_before").alias("before_rows"), F.sum("_after").alias("after_rows"))
+    return counted.where("before_rows <> after_rows")

@@ -6,6 +6,7 @@ wrote, and the stream checkpoint records which batches are done. Together this
 makes each job's output exactly-once across stops and restarts.
 """
 
+from meterflow.streaming.compaction import HourlyCompaction, compact_feed
 from meterflow.streaming.daily import DailyTables, daily_update
 from meterflow.streaming.feed import feed_stream
 from meterflow.streaming.ingest import FeedLoader, ingest_feed, with_loaded
@@ -29,9 +30,11 @@ __all__ = [
     "DailyTables",
     "FeedLoader",
     "FeedQuarantine",
+    "HourlyCompaction",
     "MessageLedger",
     "SummaryPublisher",
     "arrival_stats",
+    "compact_feed",
     "daily_update",
     "feed_stream",
     "history_snapshots",

@@ -125,3 +125,16 @@ def test_feed_monitors_survive_restart(spark, odd_tables, scratch_dir):
     assert_same_rows(
         stats.collect(), con.execute((SQL_DIR / "stream_arrival_stats.sql").read_text()).fetchall()
     )
+
+
+def test_compaction_survives_restart(spark, odd_tables, scratch_dir):
+    files = split_feed(spark, odd_tables, scratch_dir)
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/compaction"
+    for half, first in ((files[: PARTS // 2], 0), (files[PARTS // 2 :], PARTS // 2)):
+        deliver(half, landing, first)
+        feed = streaming.feed_stream(spark, landing, max_files_per_trigger=1)
+        # Only the first start may read the history.
+        history = odd_tables.readings() if not first else odd_tables.readings().where("false")
+        stored = streaming.compact_feed(feed, history, root, f"{root}/checkpoint")
+    expected = duck_views(data_dir("odd")).execute((SQL_DIR / "stream_compaction.sql").read_text())
+    assert_same_rows(stored.collect(), expected.fetchall())
