@@ -35,6 +35,7 @@ def _without_glitches(readings: DataFrame, registers: Sequence[str]) -> DataFram
     rows = (
         readings.where(F.col("ssno").isNotNull() & F.col("date").isNotNull())
         .select("ssno", hour_start(F.col("date")).alias("hour"), "date", "id", *registers)
+        .where("hour IS NOT NULL")  # the join below asks for it: said here, both its sides share a scan
         .repartition("ssno", "hour")
     )
     newest = [F.max_by(x, F.when(F.col(x).isNotNull(), F.col("id"))).alias(x) for x in registers]

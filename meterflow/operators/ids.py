@@ -38,6 +38,8 @@ def number_rows(
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
+    # Range partitioning reads its input twice: to sample it, then to move it.
+    rows = rows.persist()
     # Without a fixed count adaptive execution sizes the range partitions from
     # the data; merged partitions stay contiguous ranges, so the order holds.
     ranged = (
@@ -52,6 +54,7 @@ def number_rows(
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    rows.unpersist()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_count"))
     # One row per partition: an unpartitioned window and a broadcast are both bounded.
     before = F.sum("_count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

@@ -24,45 +24,31 @@ def previous_reading(readings: DataFrame, value: str) -> DataFrame:
     id (ids are unique and never NULL). The first reading of a meter has NULL
     predecessors.
 
-    Raw readings are shuffled once, for the lags inside each block. The first
-    and last reading of each block are rank-1 filters, which Spark evaluates
-    map-side (``WindowGroupLimit``), so those branches shuffle at most one row
-    per block and task.
+    Raw readings are scanned and shuffled once: the lags inside each block and
+    each block's last reading come from the same sorted rows.
     """
-    rows = readings.where(F.col("ssno").isNotNull() & F.col("date").isNotNull()).withColumn(
-        "_block", hour_start(F.col("date"))
+    rows = (
+        readings.where(F.col("ssno").isNotNull() & F.col("date").isNotNull())
+        .withColumn("_block", hour_start(F.col("date")))
+        .where("_block IS NOT NULL")  # the join below asks for it: said here, both its sides share a scan
+        .repartition("ssno", "_block")
     )
-    oldest = Window.partitionBy("ssno", "_block").orderBy("date", "id")
-    newest = Window.partitionBy("ssno", "_block").orderBy(F.desc("date"), F.desc("id"))
+    in_block = Window.partitionBy("ssno", "_block").orderBy("date", "id")
+    own = F.struct("id", "date", value)
     inside = rows.select(
-        "*",
-        F.lag("id").over(oldest).alias("prev_id"),
-        F.lag("date").over(oldest).alias("prev_date"),
-        F.lag(value).over(oldest).alias(f"prev_{value}"),
-    ).where(F.col("prev_id").isNotNull())
-    firsts = rows.withColumn("_rank", F.row_number().over(oldest)).where(F.col("_rank") == 1)
-    lasts = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+        "*", F.lag(own).over(in_block).alias("_before"), F.lead("id").over(in_block).isNull().alias("_last")
+    )
     # Each block's last reading, carried to the meter's next non-empty block.
-    carried = lasts.select(
-        "ssno",
-        "_block",
-        F.lag(F.struct("id", "date", value))
-        .over(Window.partitionBy("ssno").orderBy("_block"))
-        .alias("_carry"),
+    carried = inside.where("_last").select(
+        "ssno", "_block", F.lag(own).over(Window.partitionBy("ssno").orderBy("_block")).alias("_carry")
     )
-    firsts = (
-        firsts.drop("_rank")
-        .join(carried, ["ssno", "_block"], "inner")
-        .withColumns(
-            {
-                "prev_id": F.col("_carry.id"),
-                "prev_date": F.col("_carry.date"),
-                f"prev_{value}": F.col(f"_carry.{value}"),
-            }
-        )
-        .drop("_carry")
+    before = F.coalesce("_before", "_carry")
+    return inside.join(carried, ["ssno", "_block"]).select(
+        *readings.columns,
+        before["id"].alias("prev_id"),
+        before["date"].alias("prev_date"),
+        before[value].alias(f"prev_{value}"),
     )
-    return inside.unionByName(firsts).drop("_block")
 
 
 def gaps(readings: DataFrame, min_hours: float) -> DataFrame:

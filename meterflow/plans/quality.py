@@ -124,15 +124,21 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 
     ``variants`` > 1 means conflicting re-reads; NULL counts as a value.
     """
-    triple = F.struct("active", "inductive", "capacitive")
+    rows = readings.where(F.col("ssno").isNotNull() & F.col("date").isNotNull())
+    rows = rows.select("ssno", "date", "active", "inductive", "capacitive", "id")
+    # Both groupings work on this one shuffle.
+    variants = (
+        rows.repartition("ssno", "date")
+        .groupBy("ssno", "date", "active", "inductive", "capacitive")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("id").alias("_min"), F.max("id").alias("_max"))
+    )
     return (
-        readings.where(F.col("ssno").isNotNull() & F.col("date").isNotNull())
-        .groupBy("ssno", "date")
+        variants.groupBy("ssno", "date")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.size(F.collect_set(triple)).cast("bigint").alias("variants"),
-            F.min("id").alias("min_id"),
-            F.max("id").alias("max_id"),
+            F.sum("_rows").alias("rows"),
+            F.count(F.lit(1)).alias("variants"),
+            F.min("_min").alias("min_id"),
+            F.max("_max").alias("max_id"),
         )
         .where(F.col("rows") > 1)
     )
