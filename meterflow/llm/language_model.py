@@ -2,8 +2,13 @@
 
 Counts are rounded down to powers of the square root of two. An n-gram of level q is put
 into the filter q times, once with every number from 1 to q, so that probing
-1, 2, ... until one is missing gives its level back. The filter has a fixed
-size and goes to every worker; it can only overstate a count, and seldom does.
+1, 2, ... until one is missing gives its level back. The filter has room for
+all n-grams; it can only overstate a count, and seldom does.
+
+A text's probability is a product over its words in which each factor needs the
+counts of one word and of the pair it ends. Both lie in the same class, told by
+the word's hash. A filter too large for a worker is therefore used in several
+passes over the texts, some classes at a time, whose results add up.
 
 Exact word counts, which don't fit on a worker for a large corpus, are used
 through a join. Only words frequent enough that there can't be many go to
@@ -14,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +35,9 @@ END = 1
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _LEVEL = np.uint64(0xC2B2AE3D27D4EB4F)
 _PROBES = 4
-_BITS_PER_KEY = 6
+_BITS_PER_KEY = 10
+_CLASSES = 256
+_CLASS_BITS = np.uint64((_CLASSES - 1) << 8)
 _BUFFER = 2_000_000
 #: Words with at least this share of all tokens have exact counts on every worker: a million at most.
 _FREQUENT = 1e-6
@@ -51,9 +59,13 @@ class Words:
 
 
 def pairs(tokens: np.ndarray) -> np.ndarray:
-    """A hash for every token with the one before it; a text begins after an end."""
+    """A hash for every token with the one before it, of the token's class; a text begins after an end."""
     before = np.concatenate([[np.uint64(END)], tokens[:-1]])
-    return _mixed(before * _PAIR + tokens)
+    return _mixed(before * _PAIR + tokens) & ~_CLASS_BITS | tokens & _CLASS_BITS
+
+
+def _class(hashes: np.ndarray) -> np.ndarray:
+    return ((hashes & _CLASS_BITS) >> np.uint64(8)).astype(np.int64)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -72,22 +84,37 @@ def typical(levels: np.ndarray) -> np.ndarray:
 
 
 class CountFilter:
-    """Bloom filter of count levels in ``segments`` of equal size; an n-gram's hash tells its segment."""
+    """Bloom filter of count levels in ``segments``, told by an n-gram's hash.
 
-    def __init__(self, bits: np.ndarray, segments: int):
-        self.bits, self.segments = bits, segments
-        self.size = np.uint64(len(bits) // segments * 8)
+    ``sizes`` has the bytes of every segment's classes from ``first`` on; without it,
+    segments are equal and have one class for all.
+    """
+
+    def __init__(self, bits: np.ndarray, segments: int, sizes: np.ndarray | None = None, first: int = 0):
+        self.bits, self.segments, self.first = bits, segments, first
+        sizes = np.full((segments, 1), len(bits) // segments) if sizes is None else sizes.reshape(segments, -1)
+        self.classes = sizes.shape[1]
+        self.sizes = sizes.ravel().astype(np.uint64) * np.uint64(8)
+        self.starts = np.cumsum(self.sizes, dtype=np.uint64) - self.sizes
 
     @staticmethod
     def segment(hashes: np.ndarray, segments: int) -> np.ndarray:
         return ((hashes >> np.uint64(32)) % np.uint64(segments)).astype(np.int64)
 
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether the filter is the one for these n-grams' classes."""
+        own = _class(hashes) - self.first
+        return (own >= 0) & (own < self.classes)
+
     def places(self, hashes: np.ndarray, levels: np.ndarray) -> Iterator[np.ndarray]:
-        start = self.segment(hashes, self.segments).astype(np.uint64) * self.size
+        cell = self.segment(hashes, self.segments) * self.classes
+        if self.classes > 1:
+            cell += _class(hashes) - self.first
+        start, size = self.starts[cell], self.sizes[cell]
         h = _mixed(hashes + levels.astype(np.uint64) * _LEVEL)
         step = (h >> np.uint64(33)) | np.uint64(1)
         for k in range(_PROBES):
-            yield start + (h + np.uint64(k) * step) % self.size
+            yield start + (h + np.uint64(k) * step) % size
 
     def add(self, hashes: np.ndarray, levels: np.ndarray) -> None:
         for place in self.places(hashes, levels):
@@ -110,38 +137,85 @@ def _summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return unique, np.bincount(at, weights=counts, minlength=len(unique)).astype(np.int64)
 
 
-@dataclass
-class LanguageModel:
-    """Counts of a corpus: a filter for every worker, and ``words`` (word, n) with exact counts."""
+@dataclass(frozen=True)
+class Totals:
+    """What a model needs besides the counts of single n-grams."""
 
-    filter: CountFilter
-    words: DataFrame
     n_tokens: int
     n_words: int
     strength: float
 
-    def log_probability(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of every token after the one before it."""
-        words, at = np.unique(tokens, return_inverse=True)
-        single = typical(self.filter.levels(words))
+    def log_probability(self, own: CountFilter, tokens: np.ndarray) -> np.ndarray:
+        """Every token's part in its text's log10 probability; 0 for tokens of classes that ``own`` is not for.
+
+        A pair's probability is divided by the count of its first word. That
+        divisor is put with the first word's own part: over a text and its end, the
+        words before are the same as the words.
+        """
+        out, at = np.zeros(len(tokens)), np.flatnonzero(own.holds(tokens))
+        words, back = np.unique(tokens[at], return_inverse=True)
+        single = typical(own.levels(words))
         share = (single + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1))
-        both = typical(self.filter.levels(pairs(tokens)))
-        before = np.concatenate([[typical(self.filter.levels(np.array([END], np.uint64)))[0]], single[at][:-1]])
-        # A pair can't be more frequent than its words.
-        both = np.minimum(both, np.minimum(before, single[at]))
-        return np.log10((both + self.strength * share[at]) / (before + self.strength))
+        # A pair can't be more frequent than its word.
+        both = np.minimum(typical(own.levels(pairs(tokens)[at])), single[back])
+        out[at] = np.log10((both + self.strength * share[back]) / (single[back] + self.strength))
+        return out
 
 
-def train(texts: DataFrame, text_column: str = "text", filter_bytes: int = 1 << 25, strength: float = 500.0) -> LanguageModel:
+@dataclass
+class LanguageModel:
+    """Counts of a corpus: ``parts`` of a filter with all n-grams, and ``words`` (word, n) with exact counts.
+
+    ``passes`` are the ranges of classes that workers hold at a time.
+    """
+
+    parts: DataFrame
+    passes: list[tuple[int, int]]
+    segments: int
+    words: DataFrame
+    totals: Totals
+
+    @property
+    def n_tokens(self) -> int:
+        return self.totals.n_tokens
+
+    @property
+    def n_words(self) -> int:
+        return self.totals.n_words
+
+    def filter(self, first: int, end: int) -> CountFilter:
+        """The filter of classes ``first`` to ``end``."""
+        start = F.coalesce(F.get("ends", F.lit(first - 1)), F.lit(0))
+        own = F.substring("bits", (start + 1).cast("int"), (F.col("ends")[end - 1] - start).cast("int"))
+        sizes, held = np.ones((self.segments, end - first), np.int64), [b"\0" * (end - first)] * self.segments
+        for row in self.parts.select("segment", "ends", own.alias("bits")).toLocalIterator():
+            sizes[row.segment] = np.diff([0, *row.ends])[first:end]
+            held[row.segment] = row.bits
+        return CountFilter(np.frombuffer(b"".join(held), np.uint8), self.segments, sizes, first)
+
+    def log_probability(self, tokens: np.ndarray) -> np.ndarray:
+        """Every token's part in its text's log10 probability."""
+        return sum(self.totals.log_probability(self.filter(*p), tokens) for p in self.passes)
+
+
+def _passes(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Ranges of classes of at most ``most`` bytes, or one class."""
+    out, first = [], 0
+    for k in range(1, len(sizes) + 1):
+        if k == len(sizes) or sizes[first : k + 1].sum() > most:
+            out.append((first, k))
+            first = k
+    return out
+
+
+def train(texts: DataFrame, text_column: str = "text", filter_bytes: int = 1 << 27, strength: float = 500.0) -> LanguageModel:
     """Count all words and word pairs of ``texts``.
 
-    The most frequent n-grams that fit the filter are kept in it, words before
-    pairs; the model falls back on word frequencies for other pairs.
+    The filter grows with them. ``filter_bytes`` is how much of it a worker holds at a time.
     """
     spark = texts.sparkSession
     ensure_checkpoint_dir(spark)
     segments = max(64, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    size = max(1, filter_bytes // segments)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, held, n = Words(), [], 0
@@ -178,19 +252,17 @@ def train(texts: DataFrame, text_column: str = "text", filter_bytes: int = 1 <<
             own = table.filter(pa.compute.equal(table["n"], order))
             hashes = np.frombuffer(b"".join(own["hashes"].to_pylist()), np.uint64)
             sums[order] = _summed(hashes, np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint32))
-        part = CountFilter(np.zeros(size, np.uint8), 1)
-        room = size * 8 // _BITS_PER_KEY
-        for hashes, counts in sums.values():
-            by = np.argsort(-counts, kind="stable")
-            levels = level(counts[by])
-            fits = np.cumsum(levels) <= room
-            hashes, levels = hashes[by][fits], levels[fits]
-            room -= int(levels.sum())
-            for k in range(1, int(levels.max(initial=0)) + 1):
-                part.add(hashes[levels >= k], np.full(int((levels >= k).sum()), k))
+        hashes, levels = np.concatenate([h for h, _ in sums.values()]), level(np.concatenate([c for _, c in sums.values()]))
+        needed = np.bincount(_class(hashes), weights=levels, minlength=_CLASSES) * _BITS_PER_KEY
+        sizes = np.maximum(1, np.ceil(needed / 8)).astype(np.int64)
+        part = CountFilter(np.zeros(sizes.sum(), np.uint8), 1, sizes)
+        for k in range(1, int(levels.max(initial=0)) + 1):
+            own = hashes[levels >= k]
+            part.add(own, np.full(len(own), k))
         words, counts = sums[1]
         return pa.table({
             "segment": pa.array([table["segment"][0].as_py()], pa.int32()), "bits": pa.array([part.bits.tobytes()], pa.binary()),
+            "ends": pa.array([np.cumsum(sizes)], pa.list_(pa.int64())),
             "words": pa.array([words.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary()),
             "n_tokens": pa.array([int(counts.sum())], pa.int64()), "n_words": pa.array([len(words)], pa.int64()),
         })
@@ -203,14 +275,37 @@ def train(texts: DataFrame, text_column: str = "text", filter_bytes: int = 1 <<
 
     counted = texts.select(F.col(text_column).cast("string").alias("text")).mapInArrow(count, "segment int, n int, hashes binary, counts binary")
     merged = counted.groupBy("segment").applyInArrow(
-        merge, "segment int, bits binary, words binary, counts binary, n_tokens bigint, n_words bigint"
+        merge, "segment int, bits binary, ends array<bigint>, words binary, counts binary, n_tokens bigint, n_words bigint"
     ).checkpoint()
-    bits = np.zeros(size * segments, np.uint8)
     total = merged.agg(F.sum("n_tokens"), F.sum("n_words")).first()
-    for row in merged.select("segment", "bits").toLocalIterator():  # filter_bytes in all
-        bits[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.bits, np.uint8)
+    sizes = np.zeros(_CLASSES, np.int64)
+    for row in merged.select("ends").toLocalIterator():
+        sizes += np.diff([0, *row.ends])
     words = merged.select("words", "counts").mapInArrow(unpack, "word bigint, n bigint")
-    return LanguageModel(CountFilter(bits, segments), words, total[0] or 0, total[1] or 0, strength)
+    parts = merged.select("segment", "ends", "bits")
+    return LanguageModel(parts, _passes(sizes, filter_bytes), segments, words, Totals(total[0] or 0, total[1] or 0, strength))
+
+
+def _with_other_passes(first: DataFrame, rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """``first`` with what all passes but the first add to ``score``."""
+    totals, added = model.totals, []
+    for classes in model.passes[1:]:
+        held = rows.sparkSession.sparkContext.broadcast(model.filter(*classes))
+
+        def more(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
+            own, words, number = held.value, Words(), TaskContext.get().partitionId() << 33
+            for batch in batches:
+                for at in range(0, batch.num_rows, 200):
+                    tokens = [words.tokens(t.as_py()) for t in batch.column(1).slice(at, 200)]
+                    sizes = np.array([len(t) for t in tokens])
+                    value = np.add.reduceat(totals.log_probability(own, np.concatenate(tokens)), np.cumsum(sizes) - sizes)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.arange(number, number + len(tokens))), pa.array(value)], ["row", "added"])
+                    number += len(tokens)
+
+        added.append(rows.mapInArrow(more, "row bigint, added double").checkpoint())
+        held.unpersist()
+    sums = reduce(DataFrame.unionAll, added).groupBy("row").agg(F.sum("added").alias("added"))
+    return first.join(sums, "row").withColumn("score", F.col("score") + F.col("added")).drop("added")
 
 
 def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -226,14 +321,14 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
     frequent = frequent.sort_values("word")
     known, counts = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
     total = model.n_tokens + 0.5 * (model.n_words + 1)
-    held = spark.sparkContext.broadcast((model.filter.bits, known, counts))
-    shape = (model.filter.segments, model.n_tokens, model.n_words, model.strength)
+    totals = model.totals
+    held = spark.sparkContext.broadcast((model.filter(*model.passes[0]), known, counts))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    if len(model.passes) > 1:
+        rows = rows.checkpoint()  # so that every pass numbers the rows alike
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, known, counts = held.value
-        segments, n_tokens, n_words, strength = shape
-        own = LanguageModel(CountFilter(bits, segments), None, n_tokens, n_words, strength)
+        own, known, counts = held.value
         words, number = Words(), TaskContext.get().partitionId() << 33
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
@@ -242,7 +337,7 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
                 sizes = np.array([len(t) for t in tokens])
                 starts = np.cumsum(sizes) - sizes
                 flat = np.concatenate(tokens)  # a text follows an end here too
-                value = np.add.reduceat(own.log_probability(flat), starts)
+                value = np.add.reduceat(totals.log_probability(own, flat), starts)
                 signed = flat.view(np.int64)
                 place = np.minimum(np.searchsorted(known, signed), max(len(known) - 1, 0))
                 is_frequent = known[place] == signed if len(known) else np.zeros(len(flat), bool)
@@ -261,6 +356,9 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
     first = rows.mapInArrow(
         scored, f"row bigint, id {id_type}, n_tokens bigint, score double, base double, known bigint, rare array<bigint>"
     ).checkpoint()
+    held.unpersist()
+    if len(model.passes) > 1:
+        first = _with_other_passes(first, rows, model)
     looked_up = first.select("row", F.explode("rare").alias("word")).join(model.words, "word", "left")
     log: Column = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total))
     rest = looked_up.groupBy("row").agg(F.sum(log).alias("rest"), F.count("n").alias("more"))

@@ -52,6 +52,15 @@ def test_pairs_help_on_texts_not_seen(spark):
     assert one(words.tokens("")).shape == (1,) and (one(words.tokens("never seen words")) < 0).all()
 
 
+def test_every_pair_counts_however_little_a_worker_holds(spark):
+    rows = documents(n=60)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    whole, small = lm.train(docs), lm.train(docs, filter_bytes=1 << 14)
+    assert len(whole.passes) == 1 < len(small.passes)
+    key = lambda model: Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in lm.score(docs, model).collect())
+    assert key(whole) == key(small)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = lm.train(none)
