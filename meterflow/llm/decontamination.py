@@ -1,10 +1,9 @@
-"""Finding benchmark items in documents by SimHash over item-sized windows.
+"""Finding benchmark items in documents by the word shingles they share.
 
-Around places where a document shares a word sequence with a benchmark item,
-every window of an item's length gets a SimHash of its words. Fingerprints are
-cut into blocks; two within the radius must be close in one block at least, and
-tables of all values close to an item's block give the candidates. They are verified
-by the weighted share of the item's word shingles that the window holds.
+A window of an item's length is a hit if it holds enough of the item's word
+shingles by weight. Only places where a document shares a shingle with the item can
+change what a window holds, so one walk over these places measures every window
+exactly.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WORD = re.compile(r"\w+")
-BITS, BLOCKS = 64, 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -32,22 +30,19 @@ def _word_hash(word: str) -> int:
 class BenchmarkIndex:
     """Items of a benchmark, ready to be looked for in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, radius: int, similarity: float):
-        self.k, self.radius, self.similarity = shingle_words, radius, similarity
-        self.ids, self.shingles, prints = [], [], []
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, similarity: float):
+        self.k, self.similarity = shingle_words, similarity
+        self.ids, self.shingles, self.lengths = [], [], []
         self.words: dict[str, int] = {}
-        self.of_length: dict[int, list[int]] = defaultdict(list)
         for key, text in items:
             words = WORD.findall((text or "").lower())
             if len(words) < shingle_words:
                 continue
             self.words |= {w: _word_hash(w) for w in words}
             hashes = np.array([self.words[w] for w in words], np.uint64)
-            self.of_length[len(words)].append(len(self.ids))
+            self.lengths.append(len(words))
             self.ids.append(key)
             self.shingles.append(Counter(self._shingles(hashes).tolist()))
-            prints.append(self._prints(self._bit_sums(hashes), np.zeros(1, int), len(words))[0])
-        self.prints = np.array(prints, np.uint64)
         self.holders = defaultdict(list)
         for item, own in enumerate(self.shingles):
             for s in own:
@@ -55,12 +50,6 @@ class BenchmarkIndex:
         self.known = np.array(sorted(self.holders), np.uint64)
         self.weight = {s: np.log1p(len(self.ids) / len(held)) for s, held in self.holders.items()}
         self.total = [sum(n * self.weight[s] for s, n in own.items()) for own in self.shingles]
-        # For every length and block: which items' block is close enough to each of its 256 values.
-        values = np.arange(256, dtype=np.uint8)[:, None]
-        self.close = {
-            length: [np.bitwise_count(values ^ block) <= radius // BLOCKS for block in self.prints[own].view(np.uint8).reshape(-1, BLOCKS).T]
-            for length, own in self.of_length.items()
-        }
 
     def _shingles(self, hashes: np.ndarray) -> np.ndarray:
         """A hash for every run of k words."""
@@ -70,20 +59,6 @@ class BenchmarkIndex:
             out = out * _STEP + hashes[j : j + n]
         return out
 
-    @staticmethod
-    def _bit_sums(hashes: np.ndarray) -> np.ndarray:
-        """Set bits of the words' hashes, summed up to every word."""
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        sums = np.zeros((len(bits) + 1, BITS), np.int32)
-        np.cumsum(bits, axis=0, out=sums[1:], dtype=np.int32)
-        return sums
-
-    @staticmethod
-    def _prints(sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-        """SimHash of the ``size`` words from every start."""
-        ones = sums[starts + size] - sums[starts]
-        return np.packbits(2 * ones > size, axis=1, bitorder="little").view(np.uint64).ravel()
-
     def find(self, text: str | None) -> list[dict]:
         """Items that the text holds, each with its most similar window."""
         words = WORD.findall((text or "").lower())
@@ -93,52 +68,39 @@ class BenchmarkIndex:
             return []
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         anchors = np.flatnonzero(self.known[at] == shingles)
-        if not len(anchors):
-            return []  # no window can share a shingle with an item
-        for i in np.flatnonzero(hashes == 0):
-            hashes[i] = _word_hash(words[i])
         places = defaultdict(list)
         for a in anchors.tolist():
             for item in self.holders[int(shingles[a])]:
                 places[item].append(a)
-        sums, found = self._bit_sums(hashes), []
-        for length, items in self.of_length.items():
-            shared = [places[item] for item in items if item in places]
-            if not shared:
-                continue
-            size = min(length, len(words))
-            held = size - self.k + 1
-            starts = np.unique(np.concatenate(shared)[:, None] - np.arange(held))
-            starts = starts[(starts >= 0) & (starts <= len(words) - size)]
-            prints = self._prints(sums, starts, size)
-            blocks = prints.view(np.uint8).reshape(-1, BLOCKS)
-            candidates = np.zeros((len(starts), len(items)), bool)
-            for b, close in enumerate(self.close[length]):
-                candidates |= close[blocks[:, b]]
-            candidates &= np.bitwise_count(prints[:, None] ^ self.prints[items]) <= self.radius
-            for k, item in enumerate(items):
-                if item in places and candidates[:, k].any():
-                    hit = self._verify(item, places[item], starts[candidates[:, k]], shingles, held)
-                    found += [hit | {"n_words": size}] if hit else []
-        return found
-
-    def _verify(self, item: int, anchors: list[int], starts: np.ndarray, shingles: np.ndarray, held: int) -> dict | None:
-        """The window that holds most of the item's shingles by weight, if that is enough."""
-        weights = np.zeros(len(shingles) + 1)
-        weights[np.array(anchors) + 1] = [self.weight[int(shingles[a])] for a in anchors]
-        sums = np.cumsum(weights)
-        most = (sums[starts + held] - sums[starts]) / self.total[item]
-        best, place = 0.0, 0
-        for k in np.argsort(-most, kind="stable"):  # a repeated shingle can only lower what the sums promise
-            if most[k] <= best or most[k] < self.similarity - 1e-9:
-                break
-            inside = Counter(shingles[starts[k] : starts[k] + held].tolist()) & self.shingles[item]
-            exact = sum(n * self.weight[s] for s, n in inside.items()) / self.total[item]
-            if exact > best:
-                best, place = exact, int(starts[k])
+        hits = (self._best_window(item, own, shingles, len(words)) for item, own in places.items())
+        return [hit for hit in hits if hit]
+
+    def _best_window(self, item: int, anchors: list[int], shingles: np.ndarray, n_words: int) -> dict | None:
+        """The window that holds most of the item's shingles by weight, if that is enough.
+
+        ``anchors`` are the places of the item's shingles in the text, in order. Some best window
+        ends with one of them and holds those before it that are near enough.
+        """
+        size = min(self.lengths[item], n_words)
+        held, wanted = size - self.k + 1, self.shingles[item]
+        known = shingles[anchors].tolist()
+        inside, weight, first, best, place = Counter(), 0.0, 0, 0.0, 0
+        for last, s in zip(anchors, known):
+            inside[s] += 1
+            if inside[s] <= wanted[s]:  # repeated more often than in the item, a shingle adds nothing
+                weight += self.weight[s]
+            while anchors[first] <= last - held:
+                left = known[first]
+                if inside[left] <= wanted[left]:
+                    weight -= self.weight[left]
+                inside[left] -= 1
+                first += 1
+            if weight > best + 1e-9:
+                best, place = weight, anchors[first]
+        best /= self.total[item]
         if best < self.similarity - 1e-9:
             return None
-        return {"item_id": self.ids[item], "similarity": float(min(best, 1.0)), "start": place}
+        return {"item_id": self.ids[item], "similarity": float(min(best, 1.0)), "start": min(place, n_words - size), "n_words": size}
 
 
 def _in_blocks(benchmark: DataFrame, id_column: str, text_column: str, most_chars: int) -> Iterator[list[tuple[int, str]]]:
@@ -159,7 +121,6 @@ def find_benchmark_items(
     benchmark: DataFrame,
     shingle_words: int = 5,
     similarity: float = 0.8,
-    radius: int = 15,
     text_column: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
@@ -178,7 +139,7 @@ def find_benchmark_items(
     out = docs.drop("benchmark_hits").withColumn("benchmark_hits", F.array().cast(hit))
     schema = StructType([*docs.drop("benchmark_hits").schema, out.schema["benchmark_hits"]])
     for items in _in_blocks(benchmark, item_id, item_text, block_chars):
-        index = BenchmarkIndex(items, shingle_words, radius, similarity)
+        index = BenchmarkIndex(items, shingle_words, similarity)
 
         def add_hits(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

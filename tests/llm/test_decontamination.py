@@ -36,6 +36,22 @@ def test_items_are_found_whole_changed_and_repeated(spark):
     assert {(r.doc_id, h.item_id) for r in blocks for h in r.benchmark_hits} == planted
 
 
+def test_every_item_cut_at_an_end_is_found_down_to_the_limit(spark):
+    items, rows, wanted = [], [], {}
+    for k in range(300):
+        words = " ".join(sentences(2000 + k, 6, 2000)).split()
+        items.append((k, " ".join(words)))
+        kept = -(-8 * (len(words) - 4) // 10) + 4 - k % 2  # four fifths of the shingles, or one less
+        part = words[:kept] if k % 4 < 2 else words[-kept:]
+        rows.append((k, " ".join([*["again"] * 60, *part, *["again"] * 60]), "s"))
+        if k % 2 == 0:
+            wanted[k, k] = (kept - 4) / (len(words) - 4)
+    found = find_benchmark_items(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, ITEMS)).collect()
+    got = {(r.doc_id, h.item_id): h.similarity for r in found for h in r.benchmark_hits}
+    assert got.keys() == wanted.keys()
+    assert all(abs(got[k] - wanted[k]) < 1e-6 for k in wanted)
+
+
 def test_no_items_no_documents_and_clashing_names(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g", 3)], "doc_id long, text string, benchmark_hits int")
     none = spark.createDataFrame([], ITEMS)
