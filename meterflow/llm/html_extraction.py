@@ -4,9 +4,10 @@ A page is a sequence of tokens: element paths and the texts in them. Tokens
 that occur equally often in each page of a host have the same occurrence
 vector and form an equivalence class. Classes found in most of a host's pages are its
 template: their elements nest into a frame, their texts are fixed. What
-remains are slots, named by the innermost frame element around them. An
-article element is the main slot where there is one; elsewhere it is the slot
-that holds most text over the host's pages.
+remains are slots, named by the innermost frame element around them. The main
+slot is the one that holds most text over the host's pages, where text in an
+article element counts double. Hosts with too few pages for a template have
+their article elements taken as they are.
 
 Occurrence vectors are never gathered: a combined hash of (page, count) stands
 for each, so a host may have any number of pages.
@@ -40,6 +41,7 @@ ASIDE_NAMES = set(
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MAIN = {"article", "main"}
+_MAIN_COUNTS = 2
 _SPACE = re.compile(r"\s+")
 
 
@@ -96,62 +98,92 @@ def _key(kind: str, token: str) -> int:
 
 
 def tokens(pages: DataFrame) -> DataFrame:
-    """Rows (host, page, token, slot, n, chars) from (host, page, html): every distinct token of each page."""
+    """Rows (host, page, token, n) from (host, page, html): every distinct token of each page."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page, html in zip(*[c.to_pylist() for c in batch.columns]):
                 found = PageBlocks(html)
-                rows += [(host, page, _key("element", p), 0, n, 0) for p, n in found.paths.items()]
+                rows += [(host, page, _key("element", p), n) for p, n in found.paths.items()]
                 texts = Counter((path, text) for path, _, text in found.blocks)
-                rows += [(host, page, _key(path, text), _key("element", path), n, n * len(text)) for (path, text), n in texts.items()]
+                rows += [(host, page, _key(path, text), n) for (path, text), n in texts.items()]
             if rows:
-                types = (pa.string(), *[pa.int64()] * 5)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["host", "page", "token", "slot", "n", "chars"])
+                types = (pa.string(), *[pa.int64()] * 3)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["host", "page", "token", "n"])
 
-    return pages.mapInArrow(read, "host string, page bigint, token bigint, slot bigint, n bigint, chars bigint")
+    return pages.mapInArrow(read, "host string, page bigint, token bigint, n bigint")
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.5) -> DataFrame:
-    """One row per host with enough pages: ``fixed``, the tokens of its template's classes, and ``main``, its largest slot.
+    """One row per host with enough pages: ``fixed``, the tokens of its template's classes.
 
     Pages that are equal count once, so copies don't turn an article into a template.
     """
     rows = tokens(pages.select("host", F.xxhash64("html").alias("page"), "html")).distinct()
-    vectors = rows.groupBy("host", "token", "slot").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars")
+    vectors = rows.groupBy("host", "token").agg(
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages")
     ).checkpoint()
     sizes = vectors.groupBy("host").agg(F.max("pages").alias("all"))  # every page has its outermost element
     classes = vectors.join(sizes, "host").where((F.col("all") >= min_pages) & (F.col("pages") >= min_share * F.col("all")))
     classes = classes.groupBy("host", "vector", "pages").agg(F.collect_set("token").alias("tokens"))
-    fixed = classes.groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("fixed"))
-    known = fixed.select("host", F.explode("fixed").alias("token"))
-    free = vectors.where("slot <> 0").join(known, ["host", "token"], "left_anti")
-    slots = free.groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
-    largest = slots.groupBy("host").agg(F.collect_list(F.struct("chars", "slot")).alias("slots"))
-    return fixed.join(largest, "host", "left").select("host", "fixed", "slots")
+    return classes.groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("fixed"))
 
 
-def main_text(html: str | None, fixed: set[int], slots: dict[int, int]) -> str:
-    """Blocks of the page's main slot, one a line."""
-    blocks = [(path, text) for path, usable, text in PageBlocks(html).blocks if usable]
-    inside = [text for path, text in blocks if any(p.split(".")[0] in MAIN for p in path.split("/"))]
-    if inside:
-        return "\n".join(inside)
-    free = [(path, text) for path, text in blocks if _key(path, text) not in fixed]
-
-    def frame(path: str) -> str:
-        """The innermost element around a block that the template has, above the block's own."""
-        parts = path.split("/")[:-1]
+def free_blocks(html: str | None, fixed: set[int]) -> list[tuple[str, str]]:
+    """Slot and text of every block that can be main text and isn't fixed."""
+
+    def frame(parts: list[str]) -> str:
+        """The innermost of these elements that the template has."""
         while len(parts) > 1 and fixed and _key("element", "/".join(parts)) not in fixed:
-            parts.pop()
+            parts = parts[:-1]
         return "/".join(parts)
 
+    def slot(path: str) -> str:
+        parts = path.split("/")
+        for k, part in enumerate(parts):
+            if (tag := part.split(".")[0]) in MAIN:
+                return f"{frame(parts[:k])}/{tag}"
+        return frame(parts[:-1])
+
+    return [(slot(path), text) for path, usable, text in PageBlocks(html).blocks if usable and _key(path, text) not in fixed]
+
+
+def _is_main(slot: str) -> bool:
+    return slot.rsplit("/", 1)[-1] in MAIN
+
+
+def slot_sizes(pages: DataFrame) -> DataFrame:
+    """One row per host with ``slots`` (slot, chars), from (host, html, fixed). The template's frame bounds their number."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size: Counter[tuple[str, int]] = Counter()
+            for host, html, fixed in zip(*batch.columns):
+                for slot, text in free_blocks(html.as_py(), set(fixed.as_py())):
+                    size[host.as_py(), _key("slot", slot)] += len(text)
+            hosts, slots = zip(*size) if size else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(slots, pa.int64()), pa.array(size.values(), pa.int64())], ["host", "slot", "chars"])
+
+    sizes = pages.select("host", "html", "fixed").mapInArrow(measure, "host string, slot bigint, chars bigint")
+    sums = sizes.groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
+    return sums.groupBy("host").agg(F.collect_list(F.struct("slot", "chars")).alias("slots"))
+
+
+def main_text(html: str | None, fixed: set[int], slots: dict[int, int]) -> str:
+    """Blocks of the page's main slot and of slots within it, one a line."""
+    blocks = free_blocks(html, fixed)
+    if any(_is_main(slot) for slot, _ in blocks):
+        return "\n".join(text for slot, text in blocks if _is_main(slot))
     size: Counter[str] = Counter()
-    for path, text in free:
-        size[frame(path)] += slots.get(_key("element", path), 0) + len(text)
-    return "\n".join(text for path, text in free if frame(path) == size.most_common(1)[0][0])
+    for slot, text in blocks:
+        size[slot] += len(text)
+    if not size:
+        return ""
+    main = max(size, key=lambda s: (slots.get(_key("slot", s), 0) + size[s]) * (_MAIN_COUNTS if _is_main(s) else 1))
+    # What a list or section of its own holds belongs to the text around it, but the body holds all parts of a page.
+    within = main + "/" if fixed and main.count("/") > 1 else None
+    return "\n".join(text for slot, text in blocks if slot == main or within and slot.startswith(within) and not _is_main(slot))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -167,8 +199,11 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).cast("string").alias("html"), host.alias("host"))
     # Read back from files, its size is known: Spark then broadcasts a small table and leaves the pages in place.
     folder = workspace(pages.sparkSession, "page_templates", uuid.uuid4().hex)
-    deduce_templates(rows).write.parquet(folder)
-    templates = pages.sparkSession.read.parquet(folder)
+    read = pages.sparkSession.read
+    deduce_templates(rows).write.parquet(f"{folder}/fixed")
+    fixed = read.parquet(f"{folder}/fixed")
+    slot_sizes(rows.join(fixed, "host")).write.parquet(f"{folder}/slots")
+    templates = fixed.join(read.parquet(f"{folder}/slots"), "host", "left")
     joined = rows.join(templates, "host", "left").select("id", "url", "html", "fixed", "slots")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 from collections import Counter
 
 from corpora import sentences
-from meterflow.llm.html_extraction import extract_main_text
+from meterflow.llm.html_extraction import deduce_templates, extract_main_text, slot_sizes
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -42,6 +42,13 @@ def test_template_is_deduced_where_no_element_names_the_article(spark):
     assert [got[k] for k in range(12)] == wanted
 
 
+def test_slots_stay_few_where_every_page_has_classes_of_its_own(spark):
+    rows = [("h", page(f"<div class=post-{k}><p>{' '.join(sentences(k, 3))}</div>")[1]) for k in range(40)]
+    pages = spark.createDataFrame(rows, "host string, html string")
+    sizes = slot_sizes(pages.join(deduce_templates(pages), "host")).first().slots
+    assert len(sizes) == 1 and sizes[0].chars == sum(len(" ".join(sentences(k, 3))) for k in range(40))
+
+
 def test_copies_do_not_turn_an_article_into_a_template(spark):
     body = "<nav>Menu</nav><article><p>The same article everywhere</p></article>"
     got = texts(spark, [page(body)] * 9 + [page(body.replace("everywhere", str(k))) for k in range(6)])
