@@ -173,7 +173,7 @@ def slot_sizes(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, fixed: set[int], slots: dict[int, int]) -> str:
     """Blocks of the page's main slot and of slots within it, one a line."""
     blocks = free_blocks(html, fixed)
-    if any(_is_main(slot) for slot, _ in blocks):
+    if not fixed and any(_is_main(slot) for slot, _ in blocks):
         return "\n".join(text for slot, text in blocks if _is_main(slot))
     size: Counter[str] = Counter()
     for slot, text in blocks:
@@ -203,8 +203,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     deduce_templates(rows).write.parquet(f"{folder}/fixed")
     fixed = read.parquet(f"{folder}/fixed")
     slot_sizes(rows.join(fixed, "host")).write.parquet(f"{folder}/slots")
-    templates = fixed.join(read.parquet(f"{folder}/slots"), "host", "left")
-    joined = rows.join(templates, "host", "left").select("id", "url", "html", "fixed", "slots")
+    slots = read.parquet(f"{folder}/slots")
+    joined = rows.join(fixed, "host", "left").join(slots, "host", "left").select("id", "url", "html", "fixed", "slots")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -42,6 +42,19 @@ def test_template_is_deduced_where_no_element_names_the_article(spark):
     assert [got[k] for k in range(12)] == wanted
 
 
+def test_text_beside_article_cards_and_fixed_text_in_articles(spark):
+    pages, wanted = [], []
+    for k in range(12):
+        own, cards = sentences(k, 5), "".join(f"<article class=card><p>Read {k} {j}</p></article>" for j in range(3))
+        listed = f"<ul><li>{own[3]}<li>{own[4]}</ul>"
+        pages.append(page(f"<div class='text post-{k}'><p>{own[0]}<p>{own[1]}<p>{own[2]}{listed}</div>{cards}", "cards.example"))
+        pages.append(page(f"<article class=post-{k}><p>{own[0]}<p>{own[1]}</article>", "posts.example"))
+        pages.append(page(f"<article><p>{own[0]}<p>Tell your friends<p>{own[1]}</article>", "fixed.example"))
+        wanted += ["\n".join(own), *["\n".join(own[:2])] * 2]
+    got = texts(spark, pages)
+    assert [got[k] for k in range(36)] == wanted
+
+
 def test_slots_stay_few_where_every_page_has_classes_of_its_own(spark):
     rows = [("h", page(f"<div class=post-{k}><p>{' '.join(sentences(k, 3))}</div>")[1]) for k in range(40)]
     pages = spark.createDataFrame(rows, "host string, html string")
