@@ -14,10 +14,13 @@ from meterflow.llm import (
     language_model,
     line_dedup,
     packing,
+    quality_classifier,
     quality_rules,
     secret_scan,
     token_files,
+    tokenizer_alignment,
     url_filter,
+    whitening,
 )
 from meterflow.llm import near_duplicates as simhash
 from meterflow.sources.workspace import workspace
@@ -126,3 +129,25 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, by trees that learned from two thirds of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality_classifier.learn_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = tokenizer_alignment.align_tokenizers(read_table(spark, folder, "documents"), default_tokenizer(), pieces, digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
