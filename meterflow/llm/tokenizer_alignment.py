@@ -18,9 +18,9 @@ import hashlib
 import heapq
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +48,7 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
-@dataclass(frozen=True)
-class Alignment:
+class Alignment(NamedTuple):
     """Numbers of tokens and groups, the links as pair keys, and the groups as text: ``a1,a2|b1;a3|b2``."""
 
     n_a: int
@@ -83,6 +82,8 @@ class Aligner:
         self.size_a, self.size_b = (np.array([len(t) for t in own]) for own in (self.bytes_a, self.bytes_b))
         self.by_word = not any(" " in t.decode("utf-8", "replace").lstrip() for t in (*self.bytes_a, *self.bytes_b))
         self.most_words, self.words = most_words, {}
+        # Ids as text with what follows them: another id of the group, or its second half or end.
+        self.written = np.array([f"{i}{mark}" for n, marks in ((size, ",|"), (len(pieces), ",;")) for mark in marks for i in range(n)], object)
 
     def _cut(self, text: str, ends: np.ndarray) -> list[Alignment] | None:
         """Alignments of the parts of a space and ``text`` that end at ``ends``; None if a tokenizer changes the bytes."""
@@ -91,44 +92,48 @@ class Aligner:
         b = self.b.encode(text)
         if b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return None
-        ids_a, ids_b = np.array(a, np.uint64), np.array(b, np.uint64)
+        a, b = np.array(a), np.array(b)
         end_a, end_b = self.size_a[a].cumsum(), self.size_b[b].cumsum()
-        both = np.intersect1d(end_a, end_b)
-        first = np.searchsorted(end_b, end_a - self.size_a[a], "right")
-        last = np.searchsorted(end_b, end_a)
+        first, last = np.searchsorted(end_b, end_a - self.size_a[a], "right"), np.searchsorted(end_b, end_a)
+        closes_a = end_b[last] == end_a
+        both = end_a[closes_a]
         times = last - first + 1
         at_a = np.repeat(np.arange(len(a)), times)
         at_b = np.arange(len(at_a)) - np.repeat(times.cumsum() - times - first, times)
-        links = pair_keys(ids_a[at_a], ids_b[at_b])
-        text_a, text_b = list(map(str, a)), list(map(str, b))
-        stop_a, stop_b = np.searchsorted(end_a, both, "right").tolist(), np.searchsorted(end_b, both, "right").tolist()
-        groups = [",".join(text_a[i:j]) + "|" + ",".join(text_b[k:m]) for i, j, k, m in zip([0, *stop_a], stop_a, [0, *stop_b], stop_b)]
-        stops = [np.searchsorted(x, ends, "right").tolist() for x in (end_a, end_b, both, end_a[at_a])]
-        return [
-            Alignment(a1 - a0, b1 - b0, g1 - g0, links[k0:k1].tobytes(), ";".join(groups[g0:g1]))
-            for a0, a1, b0, b1, g0, g1, k0, k1 in zip(*[x for own in stops for x in ([0, *own], own)])
-        ]
+        links = pair_keys(a[at_a].astype(np.uint64), b[at_b].astype(np.uint64)).tobytes()
+        closes_b = np.zeros(len(b), bool)
+        closes_b[last[closes_a]] = True
+        group = np.concatenate([2 * np.searchsorted(both, end_a), 2 * np.searchsorted(both, end_b) + 1])
+        n = len(self.size_a)
+        names = np.concatenate([a + n * closes_a, 2 * n + b + len(self.size_b) * closes_b])[np.argsort(group, kind="stable")]
+        names = self.written[names].tolist()
+        stop_a, stop_b, stop_g = (np.searchsorted(x, ends, "right") for x in (end_a, end_b, both))
+        counts = [np.diff(x, prepend=0).tolist() for x in (stop_a, stop_b, stop_g)]
+        stop_n, stop_k = (stop_a + stop_b).tolist(), (8 * times.cumsum()[stop_a - 1]).tolist()
+        groups = ["".join(names[i:j])[:-1] for i, j in zip([0, *stop_n], stop_n)]
+        return list(map(Alignment, *counts, [links[i:j] for i, j in zip([0, *stop_k], stop_k)], groups))
 
     def _learn(self, new: list[str]) -> None:
-        ends = np.cumsum([1 + len(w.encode("utf-8", "surrogatepass")) for w in new])
-        found = self._cut(" ".join(new), ends) if len(new) > 1 else None
+        sizes = np.array([1 + len(w.encode("utf-8", "surrogatepass")) for w in new])
+        found = self._cut(" ".join(new), sizes.cumsum())
         # A word whose bytes change spoils the others' alignment only if they are looked at together.
-        self.words.update(zip(new, found or [(self._cut(w, ends[k : k + 1] - (ends[k - 1] if k else 0)) or [None])[0] for k, w in enumerate(new)]))
-
-    def align(self, text: str | None) -> list[Alignment]:
-        """The alignment of a space and ``text`` in parts; none for a null or empty text or if a tokenizer changes its bytes."""
-        if not text:
-            return []
-        words = text.split(" ")
-        if not self.by_word or any(not w or w[0].isspace() or w[-1].isspace() for w in words):
-            return self._cut(text, np.array([1 + len(text.encode("utf-8", "surrogatepass"))])) or []
+        self.words.update(zip(new, found or [(self._cut(w, sizes[k : k + 1]) or [False])[0] for k, w in enumerate(new)]))
+
+    def _align(self, text: str | None, words: list[str]) -> list[Alignment]:
+        parts = list(map(self.words.get, words))
+        if None in parts:
+            return self._cut(text, np.array([1 + len(text.encode("utf-8", "surrogatepass"))])) or [] if text else []
+        return [] if False in parts else parts
+
+    def align(self, texts: list[str | None]) -> list[list[Alignment]]:
+        """The alignment of a space and each text, in parts; none for a null or empty text or if a tokenizer changes its bytes."""
+        words = [text.split(" ") if text and self.by_word else [""] for text in texts]
         if len(self.words) > self.most_words:
             self.words.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        if new:
-            self._learn(new)
-        parts = [self.words[w] for w in words]
-        return [] if None in parts else parts
+        new = [w for w in set().union(*words).difference(self.words) if w and not (w[0].isspace() or w[-1].isspace())]
+        for k in range(0, len(new), 5000):
+            self._learn(new[k : k + 5000])
+        return list(map(self._align, texts, words))
 
 
 @functools.cache
@@ -189,16 +194,16 @@ def _spilled(docs: DataFrame, path_a: str, path_b: str, digest: bool) -> DataFra
                 ("run", pa.int64()), ("bucket", pa.int32()), ("at", pa.int32()), *[(c, pa.int64()) for c in _NUMBERS],
                 ("groups", pa.string()), ("records", pa.binary()), ("sums", pa.binary()), ("id", batch.schema.field("id").type),
             ])
-            for key, text in zip(batch.column(0), batch.column(1)):
-                parts = aligner.align(text.as_py())
-                own = np.frombuffer(b"".join([p.links for p in parts]), np.uint64)
-                groups = ";".join([p.groups for p in parts])
+            aligned = (p for k in range(0, batch.num_rows, 200) for p in aligner.align(batch.column(1).slice(k, 200).to_pylist()))
+            for key, parts in zip(batch.column(0), aligned):
+                n_a, n_b, n_groups, linked, groups = zip(*parts) if parts else ((),) * 5
+                own, groups = np.frombuffer(b"".join(linked), np.uint64), ";".join(groups)
                 if digest and groups:
                     groups = hashlib.sha256(groups.encode()).hexdigest()
                 at = len(rows)
                 rows.append({
-                    "run": run, "at": at, "id": key.as_py(), "n_a": sum([p.n_a for p in parts]), "n_b": sum([p.n_b for p in parts]),
-                    "n_groups": sum([p.n_groups for p in parts]), "n_links": len(own), "groups": groups,
+                    "run": run, "at": at, "id": key.as_py(), "n_a": sum(n_a), "n_b": sum(n_b), "n_groups": sum(n_groups),
+                    "n_links": len(own), "groups": groups,
                 })
                 if len(own):
                     links.append((own << np.uint64(_DOC_BITS)) | np.uint64(at))

@@ -91,8 +91,10 @@ def test_merges_in_several_rounds(spark, monkeypatch):
 
 def test_forgotten_words_and_empty_tables(spark):
     small, large = alignment.Aligner(TOKENIZER, PIECES, most_words=5), alignment.Aligner(TOKENIZER, PIECES)
-    for _, text, _ in documents():
-        assert small.align(text) == large.align(text)
+    joined = lambda parts: [b"".join(p.links for p in parts), ";".join(p.groups for p in parts)]
+    texts = [text for _, text, _ in documents()]
+    for text, parts in zip(texts, large.align(texts)):
+        assert joined(small.align([text])[0]) == joined(parts)
     for texts in ([], [(1, None, None), (2, "", None)]):
         got = alignment.align_tokenizers(spark.createDataFrame(texts, SCHEMA), TOKENIZER, PIECES).collect()
         assert [tuple(r) for r in sorted(got)] == [(k, 0, 0, 0, 0, 0, 0, "") for k, *_ in texts]
