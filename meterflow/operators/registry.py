@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from meterflow.operators.joins import registered
+from meterflow.operators.similar_text import similar_texts
 
 # Registry text fields whose spellings are compared.
 TEXT_FIELDS = ("city", "district", "facility")
@@ -106,3 +107,32 @@ def text_variants(registry: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
         .where(F.col("_spellings") > 1)
         .select("field", "norm", "spellings", "rows")
     )
+
+
+def facility_name_matches(registry: DataFrame, letters_an_edit: int = 10) -> DataFrame:
+    """Pairs of facility names that differ by a few letters: perhaps one facility, typed in twice.
+
+    Names are compared as ``text_variants`` normalizes them; NULL and empty ones are left out. A pair may
+    differ by one letter for every ``letters_an_edit`` of the longer name. ``rows_a`` and ``rows_b`` count the registry rows
+    with each name, and ``same_facility_id`` tells whether two of them hold the same code.
+    """
+    raw = registry.where("facility IS NOT NULL").groupBy("facility", "facility_id").agg(F.count(F.lit(1)).alias("rows"))
+    spellings = raw.select("facility").distinct().withColumn("name", fold_spelling(F.col("facility")))
+    named = raw.join(spellings.where("name <> ''"), "facility").groupBy("name", "facility_id").agg(F.sum("rows").alias("rows"))
+    pairs = similar_texts(named, "name", letters_an_edit)
+    codes = named.where("facility_id IS NOT NULL").select("name", "facility_id")
+    shared = (
+        pairs.select("a", "b").join(codes.withColumnRenamed("name", "a"), "a")
+        .join(codes.withColumnRenamed("name", "b"), ["b", "facility_id"])
+        .select("a", "b", F.lit(True).alias("same")).distinct()
+    )
+    rows = named.groupBy("name").agg(F.sum("rows").alias("rows"))
+    return (
+        pairs.join(shared, ["a", "b"], "left")
+        .join(rows.select(F.col("name").alias("a"), F.col("rows").alias("rows_a")), "a")
+        .join(rows.select(F.col("name").alias("b"), F.col("rows").alias("rows_b")), "b")
+        .select(
+            F.col("a").alias("name_a"), F.col("b").alias("name_b"), "distance", "rows_a", "rows_b",
+            F.coalesce("same", F.lit(False)).alias("same_facility_id"),
+        )
+    )

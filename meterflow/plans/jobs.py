@@ -18,7 +18,7 @@ from meterflow import streaming
 from meterflow.operators import registry as registry_checks
 from meterflow.operators import sketches
 from meterflow.operators.snapshots import hourly_register_maxima as compact_hourly
-from meterflow.plans import analytics, owners, quality, reports
+from meterflow.plans import analytics, outages, owners, quality, reports
 from meterflow.plans import refresh as refresh_plans
 from meterflow.sources.summaries import read_summary, write_table
 from meterflow.sources.tables import Tables
@@ -521,3 +521,20 @@ def stream_penalty_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(folder + "/penalty_alerts")
+
+
+def silent_meter_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for meters that fell silent, with the time they were heard again."""
+    t = Tables(spark, tables_dir)
+    folder = run_folder(spark, tables_dir, "silence")
+    streaming.watch_silence(_feed(spark, t), t.readings(), folder, folder + "/checkpoint").awaitTermination()
+    return streaming.read_alerts(spark, folder)
+
+
+def concurrent_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return outages.concurrent_outages(t.readings(), t.registry())
+
+
+def facility_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry_checks.facility_name_matches(Tables(spark, tables_dir).registry())

@@ -17,6 +17,7 @@ from meterflow.streaming.monitors import (
     arrival_stats,
     quarantine_feed,
 )
+from meterflow.streaming.silence import SilenceWatch, read_alerts, watch_silence
 from meterflow.streaming.summaries import (
     SummaryPublisher,
     history_snapshots,
@@ -32,6 +33,7 @@ __all__ = [
     "FeedQuarantine",
     "HourlyCompaction",
     "MessageLedger",
+    "SilenceWatch",
     "SummaryPublisher",
     "arrival_stats",
     "compact_feed",
@@ -42,7 +44,9 @@ __all__ = [
     "ingest_feed",
     "new_messages",
     "quarantine_feed",
+    "read_alerts",
     "stream_penalty_alerts",
     "stream_summaries",
+    "watch_silence",
     "with_loaded",
 ]

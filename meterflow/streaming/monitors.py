@@ -13,7 +13,8 @@ from meterflow.streaming.feed import start
 from meterflow.streaming.ledger import MessageLedger, new_messages
 
 
-def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Replace what this micro-batch wrote to the table at ``path``."""
     (
         rows.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
@@ -42,7 +43,7 @@ class FeedQuarantine:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fresh = new_messages(batch, batch_id, self.ledger).checkpoint(eager=True)
-        _write_batch(feed_violations(fresh), self.table_path, batch_id)
+        write_batch(feed_violations(fresh), self.table_path, batch_id)
         self.ledger.record(fresh.select("message_id"), batch_id)
 
 
@@ -77,7 +78,7 @@ class ArrivalTally:
         deliveries = batch.groupBy(F.to_date("received_at").alias("day")).agg(
             F.count(F.lit(1)).alias("deliveries")
         )
-        _write_batch(deliveries, f"{self.root}/deliveries", batch_id)
+        write_batch(deliveries, f"{self.root}/deliveries", batch_id)
         late = hours_between(F.col("date"), F.col("received_at")) > F.lit(
             float(self.late_after_hours)
         )

@@ -43,6 +43,7 @@ EXACT = [
     "penalty_status_changes",
     "weekly_penalty_streaks",
     "stale_cyclic_buckets",
+    "concurrent_outages",
 ]
 # These sum doubles; the last bits depend on the order of addition.
 SUMMED = [

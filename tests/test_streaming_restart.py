@@ -11,12 +11,14 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow import streaming
+from meterflow.schemas import FEED
 from meterflow.sources.tables import Tables, scan_readings
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck_views
@@ -138,3 +140,28 @@ def test_compaction_survives_restart(spark, odd_tables, scratch_dir):
         stored = streaming.compact_feed(feed, history, root, f"{root}/checkpoint")
     expected = duck_views(data_dir("odd")).execute((SQL_DIR / "stream_compaction.sql").read_text())
     assert_same_rows(stored.collect(), expected.fetchall())
+
+
+def test_silence_alerts_survive_restart(spark, odd_tables, scratch_dir):
+    files, root = split_feed(spark, odd_tables, scratch_dir), f"{scratch_dir}/silence"
+    run_in_two_phases(
+        spark, files, f"{scratch_dir}/landing",
+        lambda feed: streaming.watch_silence(feed, odd_tables.readings(), root, f"{root}/checkpoint"),
+    )
+    expected = duck_views(data_dir("odd")).execute((SQL_DIR / "silent_meter_alerts.sql").read_text()).fetchall()
+    assert_same_rows(streaming.read_alerts(spark, root).collect(), expected)
+
+
+def test_silence_is_told_before_the_meter_returns(spark, scratch_dir):
+    at = lambda day: datetime(2024, 3, day, 12)
+    feed = lambda *rows: spark.createDataFrame([(k, at(d), m, at(d), 1.0, 1.0, 1.0, 1, 1) for k, d, m in rows], FEED)
+    history = spark.createDataFrame([(7, at(1)), (8, at(1)), (None, at(1)), (9, None)], "ssno long, createdAt timestamp_ntz")
+    watch = streaming.SilenceWatch(history, scratch_dir)
+    alerts = lambda: sorted(tuple(r) for r in streaming.read_alerts(spark, scratch_dir).collect())
+    watch(feed((1, 2, 7), (2, 4, 7)), 0)
+    assert alerts() == []  # three days exactly are not too long
+    for _ in range(2):  # a replay changes nothing
+        watch(feed((2, 5, 7), (3, 5, None)), 1)
+        assert alerts() == [(8, at(1), None)]
+    watch(feed((4, 9, 8), (1, 9, 7)), 2)  # meter 7 only sends a message again
+    assert alerts() == [(7, at(4), None), (8, at(1), at(9))]
