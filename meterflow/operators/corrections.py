@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.dates import hour_start
+from meterflow.functions.dates import calendar_day, hour_start, microseconds_between
 from meterflow.schemas import REGISTERS
 
 _IN_HOUR = "OVER (PARTITION BY ssno, hour ORDER BY date)"
@@ -70,16 +70,19 @@ def hourly_rises(readings: DataFrame, registers: Sequence[str] = REGISTERS) -> D
     """Register rises per (ssno, hour), one struct column for each register.
 
     ``inside`` sums the rises between readings of the hour (falls as 0; NULL
-    if there are none) and ``rises`` counts those that did not fall.
+    if there are none), ``rises`` counts those that did not fall and ``covered`` has their microseconds.
     ``first`` is the hour's first remaining reading (date, value) and ``before``
     the one it follows, from an earlier hour; NULL where there is none.
     """
     reading = lambda x: F.when(F.col(x).isNotNull(), F.struct("date", F.col(x).alias("value"))).alias(x)
     kept = _without_glitches(readings, registers)
     rises = [(F.col(x) - _next_to(x, "lag", _IN_HOUR)).alias(f"rise_{x}") for x in registers]
-    hours = kept.select("ssno", "hour", *map(reading, registers), *rises).groupBy("ssno", "hour").agg(
+    read = lambda x: f"lag(CASE WHEN {x} IS NOT NULL THEN date END) IGNORE NULLS {_IN_HOUR}"
+    spans = [microseconds_between(F.expr(read(x)), F.col("date")).alias(f"span_{x}") for x in registers]
+    hours = kept.select("ssno", "hour", *map(reading, registers), *rises, *spans).groupBy("ssno", "hour").agg(
         *[F.sum(risen(F.col(f"rise_{x}"))).alias(f"inside_{x}") for x in registers],
         *[F.count_if(F.col(f"rise_{x}") >= 0).alias(f"rises_{x}") for x in registers],
+        *[F.sum(F.when(F.col(f"rise_{x}") >= 0, F.col(f"span_{x}"))).alias(f"covered_{x}") for x in registers],
         *[F.min(x).alias(f"first_{x}") for x in registers],
         *[F.max(x).alias(f"last_{x}") for x in registers],
     )
@@ -87,9 +90,36 @@ def hourly_rises(readings: DataFrame, registers: Sequence[str] = REGISTERS) -> D
         F.struct(
             F.col(f"inside_{x}").alias("inside"),
             F.col(f"rises_{x}").alias("rises"),
+            F.col(f"covered_{x}").alias("covered"),
             F.col(f"first_{x}").alias("first"),
             _next_to(f"last_{x}", "lag", _IN_METER).alias("before"),
         ).alias(x)
         for x in registers
     ]
     return hours.select("ssno", "hour", *columns)
+
+
+_DAY_US = 86_400_000_000
+
+
+def daily_usage(readings: DataFrame, register: str = "active") -> DataFrame:
+    """Energy used on every calendar day that a meter's readings wholly tell about: (ssno, day, used).
+
+    A rise between two readings is spread evenly over the time between them. A fall
+    tells nothing, so the days it touches are left out, like those before the first and after the last reading.
+    """
+    hours = hourly_rises(readings, [register]).select("ssno", "hour", f"{register}.*")
+    inside = hours.where("rises > 0").select("ssno", calendar_day(F.col("hour")).alias("day"), F.col("inside").alias("used"), "covered")
+    start, end = F.col("before.date"), F.col("first.date")
+    across = hours.where("first.value >= before.value").select(
+        "ssno", start.alias("start"), end.alias("end"), (F.col("first.value") - F.col("before.value")).alias("rise"),
+        F.explode(F.sequence(calendar_day(start), calendar_day(end))).alias("day"),
+    )
+    midnight = F.col("day").cast("timestamp_ntz")
+    begins = F.greatest(F.lit(0), microseconds_between(midnight, F.col("start")))
+    ends = F.least(F.lit(_DAY_US), microseconds_between(midnight, F.col("end")))
+    part = across.withColumn("covered", ends - begins).where("covered > 0").select(
+        "ssno", "day", (F.col("rise") * F.col("covered") / microseconds_between(F.col("start"), F.col("end"))).alias("used"), "covered"
+    )
+    days = inside.unionByName(part).groupBy("ssno", "day").agg(F.sum("used").alias("used"), F.sum("covered").alias("covered"))
+    return days.where(F.col("covered") == _DAY_US).select("ssno", "day", "used")

@@ -18,7 +18,7 @@ from meterflow import streaming
 from meterflow.operators import registry as registry_checks
 from meterflow.operators import sketches
 from meterflow.operators.snapshots import hourly_register_maxima as compact_hourly
-from meterflow.plans import analytics, outages, owners, quality, reports
+from meterflow.plans import analytics, change_points, outages, owners, quality, reports
 from meterflow.plans import refresh as refresh_plans
 from meterflow.sources.summaries import read_summary, write_table
 from meterflow.sources.tables import Tables
@@ -538,3 +538,7 @@ def concurrent_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def facility_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_checks.facility_name_matches(Tables(spark, tables_dir).registry())
+
+
+def consumption_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_points.consumption_change_points(Tables(spark, tables_dir).readings())
