@@ -1,9 +1,12 @@
-"""Finding benchmark items in documents by the word shingles they share.
+"""Finding benchmark items in documents by SimHash over item-sized windows.
 
-A window of an item's length is a hit if it holds enough of the item's word
-shingles by weight. Only places where a document shares a shingle with the item can
-change what a window holds, so one walk over these places measures every window
-exactly.
+Every window of an item's length gets a SimHash of its words. Fingerprints are cut into
+blocks; two within the radius must be close in one block at least, and tables of
+all values close to an item's block give the candidates. They are verified by the
+weighted share of the item's word shingles that a window holds.
+
+A similar window can still have a distant fingerprint, as one between repetitive text does.
+So items that no fingerprint led to are looked for by the shingles they share with the text.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.sources.workspace import ensure_checkpoint_dir
+
 WORD = re.compile(r"\w+")
+BITS, BLOCKS = 64, 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,53 +35,109 @@ def _word_hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word) | 1
 
 
+def _shingles(hashes: np.ndarray, k: int) -> np.ndarray:
+    """A hash for every run of k words."""
+    n = max(0, len(hashes) - k + 1)
+    out = np.zeros(n, np.uint64)
+    for j in range(k):
+        out = out * _STEP + hashes[j : j + n]
+    return out
+
+
+def item_shingles(text: str, k: int) -> np.ndarray:
+    return _shingles(np.array([_word_hash(w) for w in WORD.findall(text.lower())], np.uint64), k)
+
+
 class BenchmarkIndex:
-    """Items of a benchmark, ready to be looked for in texts."""
+    """Items of a benchmark, ready to be looked for in texts.
+
+    Each item comes with its distinct shingles and their weights.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, similarity: float):
-        self.k, self.similarity = shingle_words, similarity
-        self.ids, self.shingles, self.lengths = [], [], []
+    def __init__(self, items: list[tuple[int, str, list[int], list[float]]], shingle_words: int, similarity: float, radius: int):
+        self.k, self.similarity, self.radius = shingle_words, similarity, radius
+        self.ids, self.shingles, self.lengths, prints = [], [], [], []
         self.words: dict[str, int] = {}
-        for key, text in items:
-            words = WORD.findall((text or "").lower())
-            if len(words) < shingle_words:
-                continue
+        self.weight: dict[int, float] = {}
+        self.holders, self.of_length = defaultdict(list), defaultdict(list)
+        for item, (key, text, own, weights) in enumerate(items):
+            words = WORD.findall(text.lower())
             self.words |= {w: _word_hash(w) for w in words}
             hashes = np.array([self.words[w] for w in words], np.uint64)
             self.lengths.append(len(words))
+            self.of_length[len(words)].append(item)
             self.ids.append(key)
-            self.shingles.append(Counter(self._shingles(hashes).tolist()))
-        self.holders = defaultdict(list)
-        for item, own in enumerate(self.shingles):
-            for s in own:
+            self.shingles.append(Counter(_shingles(hashes, shingle_words).tolist()))
+            prints.append(self._prints(self._bit_sums(hashes), np.zeros(1, int), len(words))[0])
+            self.weight |= zip(np.array(own, np.int64).view(np.uint64).tolist(), weights)
+            for s in self.shingles[-1]:
                 self.holders[s].append(item)
         self.known = np.array(sorted(self.holders), np.uint64)
-        self.weight = {s: np.log1p(len(self.ids) / len(held)) for s, held in self.holders.items()}
         self.total = [sum(n * self.weight[s] for s, n in own.items()) for own in self.shingles]
-
-    def _shingles(self, hashes: np.ndarray) -> np.ndarray:
-        """A hash for every run of k words."""
-        n = max(0, len(hashes) - self.k + 1)
-        out = np.zeros(n, np.uint64)
-        for j in range(self.k):
-            out = out * _STEP + hashes[j : j + n]
-        return out
+        self.prints = np.array(prints, np.uint64)
+        # For every length and block: which items' block is close enough to each of its 256 values.
+        values = np.arange(256, dtype=np.uint8)[:, None]
+        self.close = {
+            length: [np.bitwise_count(values ^ block) <= radius // BLOCKS for block in self.prints[own].view(np.uint8).reshape(-1, BLOCKS).T]
+            for length, own in self.of_length.items()
+        }
+
+    @staticmethod
+    def _bit_sums(hashes: np.ndarray) -> np.ndarray:
+        """Set bits of the words' hashes, summed up to every word."""
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        sums = np.zeros((len(bits) + 1, BITS), np.int32)
+        np.cumsum(bits, axis=0, out=sums[1:], dtype=np.int32)
+        return sums
+
+    @staticmethod
+    def _prints(sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        """SimHash of the ``size`` words from every start."""
+        ones = sums[starts + size] - sums[starts]
+        return np.packbits(2 * ones > size, axis=1, bitorder="little").view(np.uint64).ravel()
+
+    def _near_prints(self, words: list[str], hashes: np.ndarray, places: dict[int, list[int]]) -> set[int]:
+        """Items with a fingerprint within the radius of a window's.
+
+        Windows that share no shingle with an item of their length can't be similar and are passed over.
+        """
+        for i in np.flatnonzero(hashes == 0):
+            hashes[i] = _word_hash(words[i])
+        sums, found = self._bit_sums(hashes), set()
+        for length in {self.lengths[item] for item in places}:
+            items, size = self.of_length[length], min(length, len(words))
+            shared = np.unique(np.concatenate([places[item] for item in items if item in places]))
+            starts = np.unique(shared[:, None] - np.arange(size - self.k + 1))
+            starts = starts[(starts >= 0) & (starts <= len(words) - size)]
+            prints = self._prints(sums, starts, size)
+            blocks = prints.view(np.uint8).reshape(-1, BLOCKS)
+            candidates = np.zeros((len(starts), len(items)), bool)
+            for b, close in enumerate(self.close[length]):
+                candidates |= close[blocks[:, b]]
+            candidates &= np.bitwise_count(prints[:, None] ^ self.prints[items]) <= self.radius
+            found.update(items[k] for k in np.flatnonzero(candidates.any(0)))
+        return found
 
     def find(self, text: str | None) -> list[dict]:
-        """Items that the text holds, each with its most similar window."""
+        """Items that the text holds, each with its most similar window and what led to it."""
         words = WORD.findall((text or "").lower())
         hashes = np.fromiter((self.words.get(w, 0) for w in words), np.uint64, len(words))
-        shingles = self._shingles(hashes)
+        shingles = _shingles(hashes, self.k)
         if not len(shingles) or not len(self.known):
             return []
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        anchors = np.flatnonzero(self.known[at] == shingles)
         places = defaultdict(list)
-        for a in anchors.tolist():
+        for a in np.flatnonzero(self.known[at] == shingles).tolist():
             for item in self.holders[int(shingles[a])]:
                 places[item].append(a)
-        hits = (self._best_window(item, own, shingles, len(words)) for item, own in places.items())
-        return [hit for hit in hits if hit]
+        if not places:
+            return []
+        near = self._near_prints(words, hashes.copy(), places)
+        hits = []
+        for item in sorted(places, key=lambda i: i not in near):
+            if hit := self._best_window(item, places[item], shingles, len(words)):
+                hits.append(hit | {"found_by": "fingerprint" if item in near else "shingles"})
+        return hits
 
     def _best_window(self, item: int, anchors: list[int], shingles: np.ndarray, n_words: int) -> dict | None:
         """The window that holds most of the item's shingles by weight, if that is enough.
@@ -103,49 +167,88 @@ class BenchmarkIndex:
         return {"item_id": self.ids[item], "similarity": float(min(best, 1.0)), "start": min(place, n_words - size), "n_words": size}
 
 
-def _in_blocks(benchmark: DataFrame, id_column: str, text_column: str, most_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items in lists of at most ``most_chars`` characters, or one item."""
+def _weighted(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Distinct items (id, text) of a shingle or more, with their distinct ``shingles`` and the ``weights`` of these.
+
+    A shingle weighs less the more of the whole benchmark's items hold it.
+    """
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        own = [np.unique(item_shingles(t, shingle_words)).view(np.int64) for t in texts.to_pylist()]
+        return pa.array(own, pa.list_(pa.int64()))
+
+    items = benchmark.where("text IS NOT NULL").distinct().withColumn("shingles", shingles("text")).where(F.size("shingles") > 0).checkpoint()
+    each = items.select("id", "text", F.explode("shingles").alias("s"))
+    held = each.groupBy("s").agg(F.log1p(F.lit(items.count()) / F.count("*")).alias("weight"))
+    return each.join(held, "s").groupBy("id", "text").agg(F.collect_list(F.struct("s", "weight")).alias("own")).select(
+        "id", "text", F.col("own.s").alias("shingles"), F.col("own.weight").alias("weights")
+    )
+
+
+def _in_blocks(items: DataFrame, most_chars: int) -> Iterator[list[tuple]]:
+    """Items in lists of at most ``most_chars`` characters, or one item."""
     held, size = [], 0
-    for key, text in benchmark.select(id_column, text_column).where(F.col(text_column).isNotNull()).distinct().toLocalIterator():
-        if held and size + len(text) > most_chars:
+    for row in items.toLocalIterator():
+        if held and size + len(row.text) > most_chars:
             yield held
             held, size = [], 0
-        held.append((key, text))
-        size += len(text)
+        held.append(tuple(row))
+        size += len(row.text)
     if held:
         yield held
 
 
+_HITS = "array<struct<item_id:bigint,similarity:double,start:bigint,n_words:bigint,found_by:string>>"
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 5,
     similarity: float = 0.8,
+    radius: int = 15,
     text_column: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
     block_chars: int = 8_000_000,
 ) -> DataFrame:
-    """``docs`` with the array column ``benchmark_hits`` (item_id, similarity, start, n_words), replacing one of that name.
+    """``docs`` with the array column ``benchmark_hits`` (item_id, similarity, start, n_words, found_by), replacing one of that name.
 
     A hit is a window of the item's length, from word ``start`` of the text,
     that holds at least ``similarity`` of the item's shingles by weight; rare
     shingles weigh more. Words are runs of letters and digits in lower case.
-    Null and short texts have no hits, and items of fewer words than a shingle
-    are not looked for. The benchmark is read in blocks of at most
-    ``block_chars`` characters, each sent to the tasks for one pass over the documents.
+    ``found_by`` is "fingerprint" if one of the text's windows has a fingerprint within ``radius`` bits of
+    the item's, else "shingles". Null and short texts have no hits, and items of fewer words than a shingle
+    are not looked for. A repeated item counts once, one with several ids for each; repeated documents all
+    get their hits. The benchmark is read in blocks of at most ``block_chars`` characters, which don't change
+    the result: one after another is sent to the tasks for a pass over the documents.
     """
-    hit = "array<struct<item_id:bigint,similarity:double,start:bigint,n_words:bigint>>"
-    out = docs.drop("benchmark_hits").withColumn("benchmark_hits", F.array().cast(hit))
-    schema = StructType([*docs.drop("benchmark_hits").schema, out.schema["benchmark_hits"]])
-    for items in _in_blocks(benchmark, item_id, item_text, block_chars):
-        index = BenchmarkIndex(items, shingle_words, similarity)
-
-        def add_hits(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+    ensure_checkpoint_dir(docs.sparkSession)
+    items = _weighted(benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")), shingle_words)
+    docs = docs.drop("benchmark_hits")
+    blocks = _in_blocks(items, block_chars)
+    first, second = next(blocks, []), next(blocks, None)
+    none = F.array().cast(_HITS)
+
+    def with_hits(rows: DataFrame, items: list[tuple]) -> DataFrame:
+        index = BenchmarkIndex(items, shingle_words, similarity, radius)
+        empty = rows.withColumn("benchmark_hits", none)
+
+        def add_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 last, text = batch.num_columns - 1, batch.schema.get_field_index(text_column)
-                hits = [old.as_py() + index.find(t.as_py()) for old, t in zip(batch.column(last), batch.column(text))]
+                hits = [index.find(t.as_py()) for t in batch.column(text)]
                 yield batch.set_column(last, "benchmark_hits", pa.array(hits, batch.column(last).type))
 
-        out = out.mapInArrow(add_hits, schema)
-    return out
+        return empty.mapInArrow(add_hits, StructType([*rows.schema, empty.schema["benchmark_hits"]]))
+
+    if second is None:
+        return with_hits(docs, first)
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    texts = rows.select("row", F.col("doc")[text_column].alias(text_column))
+    found = [
+        with_hits(texts, block).where(F.size("benchmark_hits") > 0).select("row", "benchmark_hits").checkpoint()
+        for block in chain([first, second], blocks)
+    ]
+    every = reduce(DataFrame.unionAll, found).groupBy("row").agg(F.flatten(F.collect_list("benchmark_hits")).alias("benchmark_hits"))
+    return rows.join(every, "row", "left").select("doc.*", F.coalesce("benchmark_hits", none).alias("benchmark_hits"))

@@ -115,6 +115,30 @@ def candidates(postings: DataFrame, needed: dict[str, list[frozenset[str]]]) ->
     return found.select("doc", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+_CHUNK = 256
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sums of an array's integers up to each of them.
+
+    An array grows by copying it, so sums are taken within chunks and over the chunks'
+    totals: the work stays near proportional to the length.
+    """
+    def of_few(few: Column) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("out"))
+        add = lambda state, n: let(state["sum"] + n, lambda s: F.struct(s.alias("sum"), F.concat(state["out"], F.array(s)).alias("out")))
+        return F.aggregate(few, start, add, lambda state: state["out"])
+
+    def of_many(many: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(many) - 1) / _CHUNK).cast("int")), lambda k: of_few(F.slice(many, k * _CHUNK + 1, _CHUNK)))
+        return let(chunks, lambda c: let(
+            of_few(F.transform(c, lambda x: F.element_at(x, -1))),
+            lambda before: F.flatten(F.transform(c, lambda x, k: F.transform(x, lambda n: n + F.coalesce(F.get(before, k - 1), F.lit(0))))),
+        ))
+
+    return let(numbers, lambda n: F.when(F.size(n) <= _CHUNK, of_few(n)).otherwise(of_many(n)))
+
+
 def spans(text: Column, rule: SecretRule) -> Column:
     """Array of (start, end, kind) of all matches from left to right, in code points, end exclusive.
 
@@ -124,17 +148,11 @@ def spans(text: Column, rule: SecretRule) -> Column:
     lengths = lambda a: F.transform(a, F.length)
 
     def place(parts: Column) -> Column:
-        between, matched, checked = parts["between"], parts["matched"], parts["checked"]
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string>>").alias("out"))
-
-        def step(state: Column, k: Column) -> Column:
-            begin = state["at"] + F.get(between, k)
-            end = begin + F.get(matched, k)
-            span = F.array(F.struct(begin.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-            long_enough = F.get(checked, k) >= rule.min_length
-            return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["out"], span)).otherwise(state["out"]).alias("out"))
-
-        return F.aggregate(F.sequence(F.lit(0), F.size(matched) - 1), start, step, lambda s: s["out"])
+        matched = parts["matched"]
+        steps = F.transform(matched, lambda n, k: n + F.get(parts["between"], k))
+        span = lambda end, k: F.struct((end - F.get(matched, k)).alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        every = F.transform(running_sums(steps), span)
+        return F.filter(every, lambda s, k: F.get(parts["checked"], k) >= rule.min_length) if rule.min_length else every
 
     checked = found if rule.group == 0 else F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     parts = F.struct(

@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 from corpora import SCHEMA, documents, sentences
 from meterflow.llm.decontamination import find_benchmark_items
@@ -32,8 +34,44 @@ def test_items_are_found_whole_changed_and_repeated(spark):
         window = re.findall(r"\w+", r.text.lower())[h.start : h.start + h.n_words]
         wanted = re.findall(r"\w+", items[item][1].lower())
         assert sum(a == b for a, b in zip(window, wanted)) >= len(wanted) - 1
-    blocks = find_benchmark_items(docs, spark.createDataFrame(items, ITEMS), block_chars=500).collect()
-    assert {(r.doc_id, h.item_id) for r in blocks for h in r.benchmark_hits} == planted
+
+
+def _plain_hits(rows, items, k=5, limit=0.8):
+    """The best window of every item in every text, by looking at all of them."""
+    cut = lambda text: re.findall(r"\w+", (text or "").lower())
+    shingles = lambda words: Counter(zip(*[words[j:] for j in range(k)]))
+    wanted = {(key, text): shingles(cut(text)) for key, text in items if len(cut(text)) >= k}
+    held = Counter(s for own in wanted.values() for s in own)
+    weigh = lambda own: sum(n * math.log1p(len(wanted) / held[s]) for s, n in own.items())
+    for doc, text, _ in rows:
+        words = cut(text)
+        for (key, item), own in wanted.items():
+            size = min(len(cut(item)), len(words))
+            windows = [shingles(words[i : i + size]) & own for i in range(len(words) - size + 1)] if len(words) >= k else []
+            best = max(map(weigh, windows), default=0) / weigh(own)
+            if best >= limit - 1e-9:
+                yield doc, key, round(best, 9)
+
+
+def test_any_blocks_give_what_all_windows_give(spark):
+    rng = random.Random(8)
+    common = " ".join(sentences(1, 2, 50))
+    items = [(k, f"{common if k % 2 else ''} {' '.join(sentences(40 + k, 2, 200))}") for k in range(24)]
+    items += [items[0], (77, items[0][1]), (78, None), (79, "too short")]
+    rows = []
+    for k in range(50):
+        words = items[k % 24][1].split()
+        for _ in range(k % 4):
+            words[rng.choice([0, 1, -1, -2, 9])] = "changed"
+        rows.append((k, " ".join([*sentences(90 + k, 2, 200), *words, *["again"] * (k % 3 * 20)]), "s"))
+    rows += [rows[0], (900, None, None), (901, "", None), (902, common, None)]
+    want = sorted(_plain_hits(rows, items))
+    assert 20 < len(want) and len({s for *_, s in want}) > 5
+    for size in (300, 8_000_000):
+        docs = spark.createDataFrame(rows, SCHEMA)
+        found = find_benchmark_items(docs, spark.createDataFrame(items, ITEMS), block_chars=size).collect()
+        assert len(found) == len(rows)
+        assert sorted((r.doc_id, h.item_id, round(h.similarity, 9)) for r in found for h in r.benchmark_hits) == want
 
 
 def test_every_item_cut_at_an_end_is_found_down_to_the_limit(spark):

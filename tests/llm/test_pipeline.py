@@ -5,6 +5,7 @@ import pytest
 from corpora import sentences
 from meterflow.llm import stages
 from meterflow.llm.near_duplicates import fingerprint
+from pyspark.sql import functions as F
 
 
 @pytest.fixture
@@ -54,3 +55,16 @@ def test_documents_keep_their_columns_and_run_gives_pieces(spark, folder):
     pieces = corpus_pipeline.run(spark, folder)
     assert pieces.columns == ["doc_id", "start", "tokens", "doc_tokens", "sequence_id", "offset"]
     assert pieces.select("doc_id").distinct().count() > 70
+
+
+def test_survivors_are_chosen_by_row_and_columns_keep_their_contents(spark, folder):
+    good = ["\n".join(sentences(k, 14, 3000)) for k in (3000, 3001)]
+    rows = [(1, good[0], "a"), (1, good[0], "a"), (1, good[1], "b"), (2, good[0], "c"), (None, good[1], "d")]
+    names = ("statistics", "features", "rule", "benchmark_hits", "row", "base_failed")
+    for name in names:
+        docs = spark.createDataFrame(rows, f"doc_id long, text string, {name} string").coalesce(1)
+        assert sorted(map(tuple, stages.keep_one_of_each_group(spark, docs, folder).collect())) == [rows[0], rows[2]]
+    for stage in (stages.keep_good_quality, stages.drop_benchmark_leaks):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, rule string").withColumns({n: F.col("rule") for n in names if n != "rule"})
+        got = stage(spark, docs, folder)
+        assert got.columns == docs.columns and sorted(map(str, got.collect())) == sorted(map(str, docs.collect()))
