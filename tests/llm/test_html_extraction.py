@@ -1,7 +1,7 @@
 from collections import Counter
 
 from corpora import sentences
-from meterflow.llm.html_extraction import deduce_templates, extract_main_text, slot_sizes
+from meterflow.llm.html_extraction import deduce_templates, extract_main_text, read_pages
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -55,11 +55,49 @@ def test_text_beside_article_cards_and_fixed_text_in_articles(spark):
     assert [got[k] for k in range(36)] == wanted
 
 
-def test_slots_stay_few_where_every_page_has_classes_of_its_own(spark):
-    rows = [("h", page(f"<div class=post-{k}><p>{' '.join(sentences(k, 3))}</div>")[1]) for k in range(40)]
-    pages = spark.createDataFrame(rows, "host string, html string")
-    sizes = slot_sizes(pages.join(deduce_templates(pages), "host")).first().slots
-    assert len(sizes) == 1 and sizes[0].chars == sum(len(" ".join(sentences(k, 3))) for k in range(40))
+def test_elements_with_a_class_per_page_are_one_in_the_template(spark):
+    rows = [(k, "u", "h", page(f"<div class=post-{k}><p>{' '.join(sentences(k, 3))}</div>")[1]) for k in range(40)]
+    template = deduce_templates(read_pages(spark.createDataFrame(rows, "id long, url string, host string, html string"))).first().template
+    sizes = {t.chars for t in template}
+    assert len(template) == 4 and sizes == {sum(len(" ".join(sentences(k, 3))) for k in range(40))}  # page, html, body, div
+
+
+def test_whole_articles_without_a_template(spark):
+    a, b, c, d = sentences(1, 4)
+    got = texts(spark, [
+        page(f"<div><p>{a}<ul><li>{b}<li>{c}</ul><p>{d}</div>", "one.example"),
+        page(f"<div><p>{a}</p></div><div><p>{b}</p></div>", "two.example"),
+        page(f"<article><header><h1>{a}</h1></header><section class=search-methods><p>{b}</section><div class=site-footer>Us</div></article>", "three.example"),
+    ])
+    assert got == {0: f"{a}\n{b}\n{c}\n{d}", 1: f"{a}\n{b}", 2: f"{a}\n{b}"}
+
+
+def test_shared_heading_stays_with_its_text(spark):
+    pages, wanted = [], []
+    for k in range(12):
+        own = sentences(k, 4)
+        pages.append(page(f"<div>Our site</div><div><h1>{own[0]}</h1><h2>Summary</h2><p>{own[1]}<p>{own[2]}<h2>Write to us</h2></div>"))
+        wanted.append("\n".join([own[0], "Summary", *own[1:3]]))
+    got = texts(spark, pages)
+    assert [got[k] for k in range(12)] == wanted
+
+
+def test_frequent_texts_outside_valid_classes_stay(spark):
+    """One sentence is on most pages by itself, another on all pages but in changing places; a third is part of the template."""
+    pages, wanted = [], []
+    for k in range(12):
+        own = sentences(k, 4)
+        parts = [f"<section><p>{own[0]}</p></section>", f"<section><p>{own[1]}</p></section>"]
+        lines = [own[0], own[1]]
+        parts.insert(k % 3, "<p>It moves about</p>")
+        lines.insert(k % 3, "It moves about")
+        if k % 4:
+            parts.append("<p>Often said</p>")
+            lines.append("Often said")
+        pages.append(page(f"<article>{''.join(parts)}<p>Always last</p></article>"))
+        wanted.append("\n".join(lines))
+    got = texts(spark, pages)
+    assert [got[k] for k in range(12)] == wanted
 
 
 def test_copies_do_not_turn_an_article_into_a_template(spark):
