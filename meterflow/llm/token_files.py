@@ -25,8 +25,18 @@ _BATCH_ROWS = 256
 _MANIFEST = "part int, path string, n_docs bigint, n_tokens bigint, length int"
 
 
+#: Schemes that Spark and Arrow name differently.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """The same place as Arrow's file systems name it."""
+    scheme, sign, rest = uri.partition("://")
+    return _SCHEMES.get(scheme, scheme) + sign + rest
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 class SequenceWriter:
@@ -71,9 +81,12 @@ class SequenceReader:
         self.reader = pa.ipc.open_file(source)
         self.length = self.reader.schema.field("tokens").type.list_size
 
-    def batch(self, k: int, column: str = "tokens") -> np.ndarray:
-        values = self.reader.get_batch(k).column(column).flatten()
-        return values.to_numpy(zero_copy_only=column == "tokens")
+    def batch(self, k: int) -> np.ndarray:
+        return self.reader.get_batch(k).column("tokens").flatten().to_numpy(zero_copy_only=True)
+
+    def mask_bits(self, k: int) -> np.ndarray:
+        """The masks of batch ``k`` as they lie in the file, eight to a byte, lowest bit first."""
+        return np.frombuffer(self.reader.get_batch(k).column("mask").flatten().buffers()[1], np.uint8)
 
     def sequence(self, k: int) -> np.ndarray:
         at = k % _BATCH_ROWS * self.length

@@ -20,14 +20,18 @@ class TokenEncoder:
     space after it, so a text can be cut before every single space and each
     distinct piece encoded once. Encoded pieces are remembered up to
     ``memo_bytes``; texts with a space after other white space are encoded in one go.
+
+    A text that spells a special token gets that token's id, as is the library's
+    default. With ``special_as_text`` it is read as plain text.
     """
 
-    def __init__(self, path: str, memo_bytes: int = 160_000_000):
+    def __init__(self, path: str, memo_bytes: int = 160_000_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread per Spark task
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # text that spells a special token stays text
+        self.tokenizer.encode_special_tokens = special_as_text
+        self._added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo_bytes = memo_bytes
         vocabulary = self.tokenizer.get_vocab()
         self._led_by_space = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -53,7 +57,7 @@ class TokenEncoder:
         if not text:
             return b""
         head, *rest = text.split(" ")
-        if not rest or not head or head[-1].isspace():
+        if not rest or not head or head[-1].isspace() or any(token in text for token in self._added):
             return self._encode(text)
         ids = list(map(self._pieces.get, rest))
         if None in ids:

@@ -148,18 +148,17 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], id_column: str = "page_id
 
     The longest fitting rule decides. Other URLs are allowed if their score
     reaches the calibrated limit; without both allowed and blocked URLs to
-    learn from, all are. A null URL is scored as an empty one.
+    learn from, all are. Whole URLs are scored, with scheme, query and fragment.
+    A null URL is scored as an empty one. Repeated rows each give a row.
     """
     host, path = host_and_path(F.coalesce(F.col(url_column), F.lit("")))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    # Query strings and fragments tell about visits rather than pages.
-    text = F.concat("host", "path")
-    ruled = rows.where("rule IS NOT NULL").select(text.alias("url"), F.col("rule.allow").alias("allow"))
+    ruled = rows.where("rule IS NOT NULL").select("url", F.col("rule.allow").alias("allow"))
     held_back = F.pmod(F.xxhash64("url"), F.lit(_HELD_BACK)) == 0
     difference = learn_difference(ruled.where(~held_back))
     limit = calibrate(with_difference(ruled.where(held_back), difference))
-    scored = with_difference(rows.select("id", "host", "path", "rule", text.alias("url")), difference)
+    scored = with_difference(rows, difference)
     allowed = F.coalesce("rule.allow", F.col("score") >= limit)
     return scored.select(
         F.col("id").alias(id_column), "host", "path", F.col("rule.name").alias("rule"),

@@ -11,9 +11,7 @@ from tokenizers import Tokenizer
 
 @functools.cache
 def plain_tokenizer():
-    plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
-    return plain
+    return Tokenizer.from_file(TOKENIZER)
 
 
 def expected_ids(text):

@@ -3,7 +3,8 @@ import os
 import numpy as np
 import pyarrow as pa
 from corpora import SCHEMA, TOKENIZER, documents
-from meterflow.llm.token_files import SequenceReader, read_token_files, write_token_files
+from meterflow.llm.token_files import SequenceReader, arrow_uri, read_token_files, write_token_files
+from meterflow.llm.tokens import TokenEncoder
 from test_packing import expected_ids
 
 
@@ -32,13 +33,27 @@ def test_sequences_are_equal_long_and_read_in_place(spark, scratch_dir):
         n = -(-part.n_tokens // 32)
         assert sum(reader.reader.get_batch(k).num_rows for k in range(reader.reader.num_record_batches)) == n
         assert reader.sequence(n - 1).dtype == np.uint16 and len(reader.sequence(n - 1)) == 32
-        mask = np.concatenate([reader.batch(k, "mask") for k in range(reader.reader.num_record_batches)])
+        bits = [reader.mask_bits(k) for k in range(reader.reader.num_record_batches)]
+        mask = np.concatenate([np.unpackbits(b, bitorder="little")[: len(reader.batch(k))] for k, b in enumerate(bits)])
+        assert not any(b.flags.owndata for b in bits)
         assert mask.sum() == part.n_tokens and mask[: part.n_tokens].all()
         before = pa.total_allocated_bytes()
         view = reader.sequence(0)
         assert pa.total_allocated_bytes() == before and not view.flags.owndata
 
 
+def test_ids_are_those_of_the_library():
+    encoder = TokenEncoder(TOKENIZER)
+    for text in ("one <|endoftext|> two three", "<|endoftext|>", "a b<|endoftext|>c  d ", "an <|endof text|>"):
+        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == expected_ids(text)[:-1]
+    assert 50256 in np.frombuffer(encoder.encode("x <|endoftext|>"), np.uint32)
+    assert 50256 not in np.frombuffer(TokenEncoder(TOKENIZER, special_as_text=True).encode("x <|endoftext|>"), np.uint32)
+
+
+def test_storage_schemes():
+    assert [arrow_uri(x) for x in ("s3a://bucket/x", "s3://b/s3a://", "hdfs://n:1/x", "file:///x", "/x")] == ["s3://bucket/x", "s3://b/s3a://", "hdfs://n:1/x", "file:///x", "/x"]
+
+
 def test_empty_table(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "none")
     assert write_token_files(spark.createDataFrame([], SCHEMA), folder, TOKENIZER).count() == 0

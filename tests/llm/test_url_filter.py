@@ -28,6 +28,15 @@ def test_unruled_urls_are_judged_like_ruled_ones(spark):
     assert np.mean([(r.verdict == "allow") == kind[r.page_id] for r in own]) > 0.95
 
 
+def test_query_and_fragment_count(spark):
+    rows = [(k, url.replace(".html", "").replace("/", "?q=").replace(":?q=?q=", "://")) for k, url, _ in made_up_urls(1200)]
+    rules = [UrlRule(True, "good.example", ""), UrlRule(False, "bad.example", "")]
+    kind = {k: good for k, _, good in made_up_urls(1200)}
+    own = [r for r in judge_urls(spark.createDataFrame(rows, SCHEMA), rules).collect() if r.rule is None]
+    assert len(own) > 400 and {r.path for r in own} == {""}
+    assert np.mean([(r.verdict == "allow") == kind[r.page_id] for r in own]) > 0.95
+
+
 def test_hosts_paths_and_rules(spark):
     urls = [
         None, "", "no scheme", "HTTP://WWW.Good.Example", "http://good.example/A?b=/c#d", "x://notgood.example/", "x://a.bad.example/docs/1",
