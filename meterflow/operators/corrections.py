@@ -123,3 +123,30 @@ def daily_usage(readings: DataFrame, register: str = "active") -> DataFrame:
     )
     days = inside.unionByName(part).groupBy("ssno", "day").agg(F.sum("used").alias("used"), F.sum("covered").alias("covered"))
     return days.where(F.col("covered") == _DAY_US).select("ssno", "day", "used")
+
+
+_HOUR_US = 3_600_000_000
+
+
+def hourly_usage(readings: DataFrame, register: str = "active", longest_hours: int = 2) -> DataFrame:
+    """Energy used in every calendar hour that a meter's readings wholly tell about: (ssno, hour_start, used).
+
+    A rise is spread evenly over the time since the reading before. Falls, and rises that took
+    more than ``longest_hours``, say nothing about single hours, so the hours they touch are left out.
+    """
+    hours = hourly_rises(readings, [register]).select("ssno", "hour", f"{register}.*")
+    inside = hours.where("rises > 0").select("ssno", F.col("hour").alias("hour_start"), F.col("inside").alias("used"), "covered")
+    start, end = F.col("before.date"), F.col("first.date")
+    span = microseconds_between(start, end)
+    steps = (microseconds_between(hour_start(start), F.col("hour")) / F.lit(_HOUR_US)).cast("int")
+    across = hours.where("first.value >= before.value").where(span <= longest_hours * _HOUR_US).select(
+        "ssno", start.alias("start"), end.alias("end"), span.alias("span"), (F.col("first.value") - F.col("before.value")).alias("rise"),
+        F.explode(F.transform(F.sequence(F.lit(0), steps), lambda k: hour_start(start) + F.make_dt_interval(F.lit(0), k))).alias("hour_start"),
+    )
+    begins = F.greatest(F.lit(0), microseconds_between(F.col("hour_start"), F.col("start")))
+    ends = F.least(F.lit(_HOUR_US), microseconds_between(F.col("hour_start"), F.col("end")))
+    part = across.withColumn("covered", ends - begins).where("covered > 0").select(
+        "ssno", "hour_start", (F.col("rise") * F.col("covered") / F.col("span")).alias("used"), "covered"
+    )
+    both = inside.unionByName(part).groupBy("ssno", "hour_start").agg(F.sum("used").alias("used"), F.sum("covered").alias("covered"))
+    return both.where(F.col("covered") == _HOUR_US).select("ssno", "hour_start", "used")

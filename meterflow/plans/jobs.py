@@ -13,13 +13,15 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow import streaming
 from meterflow.operators import registry as registry_checks
 from meterflow.operators import sketches
 from meterflow.operators.snapshots import hourly_register_maxima as compact_hourly
-from meterflow.plans import analytics, change_points, outages, owners, quality, reports
+from meterflow.plans import analytics, change_points, cube, outages, owners, quality, replacements, reports
 from meterflow.plans import refresh as refresh_plans
+from meterflow.plans import unusual_hours as unusual
 from meterflow.sources.summaries import read_summary, write_table
 from meterflow.sources.tables import Tables
 from meterflow.sources.workspace import content_key, input_key, workspace
@@ -542,3 +544,34 @@ def facility_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consumption_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points.consumption_change_points(Tables(spark, tables_dir).readings())
+
+
+def successive_daily_updates(spark: SparkSession, tables_dir: str, second_day: str = "2024-11-24 05:11:06") -> DataFrame:
+    """The daily job on two days: all summaries after each run, and how many readings were loaded by then.
+
+    The first run sees what arrived before ``second_day``, the second the whole feed and the tables the first one left.
+    """
+    t = Tables(spark, tables_dir)
+    tables = streaming.DailyTables(t.readings(), run_folder(spark, tables_dir, "successive_days"))
+    first_day = t.feed().where(F.col("received_at") < F.lit(second_day).cast("timestamp_ntz"))
+    results = []
+    for run, feed in enumerate((first_day, t.feed()), 1):
+        tables.load(feed)
+        after = tables.refresh(t.registry())
+        tags = [F.lit(run).alias("run"), F.lit(tables.readings().count()).cast("bigint").alias("readings")]
+        results.append(after.select(*tags, *after.columns).checkpoint())  # the next run replaces the tables
+    return results[0].unionByName(results[1])
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unusual.unusual_hours(Tables(spark, tables_dir).readings())
+
+
+def meter_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return replacements.meter_replacements(t.readings(), t.registry())
+
+
+def consumption_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cube.consumption_cube(t.readings(), t.registry())

@@ -54,6 +54,7 @@ SUMMED = [
     "owner_dashboard",
     "corrected_monthly_consumption",
     "city_load_curve",
+    "unusual_hours",
 ]
 
 
@@ -67,3 +68,13 @@ def test_job_matches_sql(spark, name, dataset):
         assert_close_rows(got, expected)
     else:
         assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_cube_matches_sql(spark, dataset):
+    folder = data_dir(dataset)
+    got = jobs.consumption_cube(spark, folder).collect()
+    con = duck_views(folder)
+    con.execute("CREATE VIEW corrected_monthly_consumption AS " + (SQL_DIR / "corrected_monthly_consumption.sql").read_text())
+    assert_close_rows(got, con.execute((SQL_DIR / "consumption_cube.sql").read_text()).fetchall())
+    assert len({r.level for r in got}) == 16

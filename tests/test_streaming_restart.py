@@ -129,8 +129,12 @@ def test_feed_monitors_survive_restart(spark, odd_tables, scratch_dir):
     )
 
 
-def test_compaction_survives_restart(spark, odd_tables, scratch_dir):
+@pytest.mark.parametrize("late", [False, True])
+def test_compaction_survives_restart(spark, odd_tables, scratch_dir, late):
+    """Also where the files that come after the restart are older than those folded before it."""
     files = split_feed(spark, odd_tables, scratch_dir)
+    if late:
+        files = files[PARTS // 2 :] + files[: PARTS // 2]
     landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/compaction"
     for half, first in ((files[: PARTS // 2], 0), (files[PARTS // 2 :], PARTS // 2)):
         deliver(half, landing, first)
