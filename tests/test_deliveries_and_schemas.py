@@ -13,7 +13,7 @@ from meterflow.functions.dates import hours_between
 from meterflow.plans import jobs
 from meterflow.plans.quality import first_deliveries
 from meterflow.schemas import FEED, READINGS
-from meterflow.sources.tables import SchemaMismatch, read_if_written, scan_readings
+from meterflow.sources.tables import SchemaMismatch, read_if_written, scan_readings, unconfirmed_files
 
 
 def test_a_message_keeps_the_nulls_of_its_first_delivery(spark):
@@ -45,6 +45,29 @@ def test_one_incomplete_file_among_others_is_an_error(spark, scratch_dir):
         scan_readings(spark, path)
 
 
+def test_tasks_confirm_many_files(spark, scratch_dir):
+    readings = scan_readings(spark, f"{data_dir('sf0.001')}/consumptions.parquet").limit(400)
+    path = f"{scratch_dir}/many readings, 100%"
+    readings.repartition(80).write.parquet(path)
+    files = spark.read.parquet(path).inputFiles()
+    assert len(files) == 80 and unconfirmed_files(spark, files, READINGS) == []
+    assert scan_readings(spark, path).count() == 400
+    elsewhere = "unknown://storage/part.parquet"
+    assert unconfirmed_files(spark, [*files, elsewhere], READINGS) == [elsewhere]
+    assert len(unconfirmed_files(spark, files, FEED)) == 80
+
+
+@pytest.mark.parametrize("change", ["missing", "type"])
+def test_one_wrong_file_among_many_is_an_error(spark, scratch_dir, change):
+    readings = scan_readings(spark, f"{data_dir('sf0.001')}/consumptions.parquet").limit(400)
+    path = f"{scratch_dir}/readings"
+    readings.repartition(80).write.parquet(path)
+    wrong = readings.drop("capacitive") if change == "missing" else readings.withColumn("capacitive", F.col("capacitive").cast("float"))
+    wrong.limit(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="capacitive"):
+        scan_readings(spark, path)
+
+
 def test_only_a_missing_table_counts_as_not_written(spark, scratch_dir):
     assert read_if_written(spark, f"{scratch_dir}/none") is None
     with open(f"{scratch_dir}/broken.parquet", "w") as file:
