@@ -9,10 +9,13 @@ all readings sends at most one row per bucket from each task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.dates import bucket_number, hour_start
+from meterflow.schemas import REGISTERS
 
 
 def snapshot(readings: DataFrame, grain: str, buckets: str = "cyclic") -> DataFrame:
@@ -36,51 +39,49 @@ def snapshot(readings: DataFrame, grain: str, buckets: str = "cyclic") -> DataFr
     )
 
 
+def _maxima(rows: DataFrame) -> DataFrame:
+    """Register maxima of rows tagged with ssno, grain and bucket."""
+    return rows.groupBy("ssno", "grain", "bucket").agg(
+        F.max("date").alias("date"),
+        F.max("active").alias("active"),
+        F.max("inductive").alias("inductive"),
+        F.max("capacitive").alias("capacitive"),
+    )
+
+
+def _tagged(rows: DataFrame, grains, buckets: str) -> DataFrame:
+    """Each row once per grain, with its bucket number there (NULL for a NULL date)."""
+    tag = lambda g: F.struct(F.lit(g).alias("grain"), bucket_number(F.col("date"), g, buckets).alias("bucket"))
+    exploded = rows.select("ssno", "date", *REGISTERS, F.explode(F.array(*map(tag, grains))).alias("_tag"))
+    return exploded.select("ssno", "_tag.*", "date", *REGISTERS)
+
+
 def grain_snapshots(readings: DataFrame, grains, buckets: str = "cyclic") -> DataFrame:
-    """Snapshots of several grains in one aggregation: (ssno, grain, bucket, maxima).
-
-    Each reading is tagged with its bucket number for every grain (NULL for a
-    NULL date) and the tags are aggregated together, so the readings are
-    scanned once and combined map-side. With cyclic buckets a meter has at most
-    24 + 31 + 54 + 12 buckets plus one NULL bucket per grain, however long its
-    history, which bounds this table (and stream state built on it) by the
-    number of meters.
+    """Snapshots of several grains from one scan: (ssno, grain, bucket, maxima).
+
+    With cyclic buckets each reading is tagged for every grain and the tags are combined map-side:
+    a meter has at most 24 + 31 + 54 + 12 buckets plus one NULL bucket per grain, however
+    long its history, which bounds this table (and stream state built on it) by the number of meters.
+
+    Calendar buckets grow with the history, so there each grain is built from a finer one: hours
+    from the readings, days from hours, weeks and months from days. A stream can't aggregate
+    in several steps, so it tags its readings for calendar buckets too.
     """
-    tags = F.array(
-        *[
-            F.struct(
-                F.lit(g).alias("grain"),
-                bucket_number(F.col("date"), g, buckets).alias("bucket"),
-            )
-            for g in grains
-        ]
-    )
-    tagged = readings.where(F.col("ssno").isNotNull()).select(
-        "ssno", "date", "active", "inductive", "capacitive", F.explode(tags).alias("_tag")
-    )
-    return (
-        tagged.select("*", "_tag.grain", "_tag.bucket")
-        .groupBy("ssno", "grain", "bucket")
-        .agg(
-            F.max("date").alias("date"),
-            F.max("active").alias("active"),
-            F.max("inductive").alias("inductive"),
-            F.max("capacitive").alias("capacitive"),
-        )
-    )
+    readings = readings.where(F.col("ssno").isNotNull())
+    if buckets == "cyclic" or readings.isStreaming:
+        return _maxima(_tagged(readings, grains, buckets))
+    hours = _maxima(_tagged(readings, ["hour"], buckets))
+    days = _maxima(_tagged(hours, ["day"], buckets))
+    longer = [g for g in grains if g not in ("hour", "day")]
+    levels = [hours] * ("hour" in grains) + [days] * ("day" in grains)
+    if longer:
+        levels.append(_maxima(_tagged(days, longer, buckets)))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def merge_snapshots(*snapshots: DataFrame) -> DataFrame:
     """Combine grain snapshots of several sets of readings (maxima of maxima)."""
-    union = snapshots[0]
-    for other in snapshots[1:]:
-        union = union.unionByName(other)
-    return union.groupBy("ssno", "grain", "bucket").agg(
-        F.max("date").alias("date"),
-        F.max("active").alias("active"),
-        F.max("inductive").alias("inductive"),
-        F.max("capacitive").alias("capacitive"),
-    )
+    return _maxima(reduce(DataFrame.unionByName, snapshots))
 
 
 def snapshot_hourly(readings: DataFrame) -> DataFrame:

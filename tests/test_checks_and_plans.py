@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import cascade_delete, cascade_update, orphan_rows
 from meterflow.operators.registry import count_meters, key_violations, text_variants
 from meterflow.operators.selection import drop_baseline
+from meterflow.operators.snapshots import grain_snapshots, snapshot
 from meterflow.plans import jobs, reports
 from meterflow.schemas import READINGS
 from meterflow.sources.tables import SchemaMismatch, Tables, scan_readings
@@ -156,3 +157,12 @@ def test_reports_stay_in_the_jvm_and_push_the_meter_filter(spark):
     scans = plan.count("FileScan parquet")
     assert scans >= 2 and plan.count("EqualTo(ssno,10000001)") >= scans
     assert "ReadSchema: struct<date:timestamp_ntz,active:double,inductive:double,capacitive:double,ssno:bigint>" in plan
+
+
+@pytest.mark.parametrize("buckets", ["cyclic", "calendar"])
+def test_snapshots_of_all_grains_equal_single_ones(spark, buckets):
+    readings = Tables(spark, data_dir("odd")).readings()
+    every = grain_snapshots(readings, ("month", "week", "day", "hour"), buckets)
+    for grain in ("month", "week", "day", "hour"):
+        got = Counter(map(tuple, every.where(F.col("grain") == grain).drop("grain", "bucket").collect()))
+        assert got == Counter(map(tuple, snapshot(readings, grain, buckets).collect()))
