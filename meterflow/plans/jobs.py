@@ -19,7 +19,7 @@ from meterflow import streaming
 from meterflow.operators import registry as registry_checks
 from meterflow.operators import sketches
 from meterflow.operators.snapshots import hourly_register_maxima as compact_hourly
-from meterflow.plans import analytics, change_points, cube, outages, owners, quality, replacements, reports
+from meterflow.plans import analytics, change_points, cube, load_shapes, outages, owners, quality, replacements, reports
 from meterflow.plans import refresh as refresh_plans
 from meterflow.plans import unusual_hours as unusual
 from meterflow.sources.summaries import read_summary, write_table
@@ -575,3 +575,7 @@ def meter_replacements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumption_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return cube.consumption_cube(t.readings(), t.registry())
+
+
+def load_shape_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_shapes.load_shape_groups(Tables(spark, tables_dir).readings())
