@@ -55,6 +55,16 @@ def test_all_pairs_of_mistyped_names_are_found(spark):
     assert len(want) > 100 and sorted(got) == sorted(want)
 
 
+def test_very_long_names_need_rows_in_proportion_to_their_length(spark):
+    """With a row for each length, piece and place that a partner might have, one of these names would need over ten million."""
+    rng = random.Random(5)
+    names = ["".join(rng.choices("abcdefgh", k=3000)) for _ in range(8)]
+    typed = [name[:700] + "xyz" + name[702:2500] + name[2504:] for name in names]
+    registry = spark.createDataFrame([(name, 1) for name in names + typed], "facility string, facility_id long")
+    got = {(r.name_a, r.name_b, r.distance) for r in facility_name_matches(registry).collect()}
+    assert got == {(min(pair), max(pair), 7) for pair in zip(names, typed)}
+
+
 def test_names_of_the_registry(spark):
     for tables in ("sf0.1", "odd"):
         rows = [tuple(r) for r in Tables(spark, data_dir(tables)).registry().select("facility", "facility_id").collect()]
