@@ -345,29 +345,41 @@ def city_load_curve(readings: DataFrame, registry: DataFrame) -> DataFrame:
     so meters read at any interval add up. A meter counts once in every city
     it is registered in.
     """
-    hours = hourly_rises(readings, ["active"]).select("ssno", "hour", "active.*")
-    inside = hours.where("rises > 0").select("ssno", F.col("hour").alias("hour_start"), F.col("inside").alias("used"))
-    span = microseconds_between(F.col("before.date"), F.col("first.date"))
-    steps = microseconds_between(hour_start(F.col("before.date")), F.col("hour")) / F.lit(_HOUR_US)
-    across = hours.where("first.value >= before.value").select(
+    hours = hourly_rises(readings, ["active"]).select("ssno", "hour", "active.*").where("first IS NOT NULL")
+    # One row for each hour with readings: what its own readings tell, and the rise since the reading before, which
+    # may cover many hours. Only the first of these can be told of twice: it is the hour of the row before.
+    across = F.coalesce(F.col("first.value") >= F.col("before.value"), F.lit(False))
+    told = (F.col("rises") > 0) | (across & (F.col("first.date") > F.col("hour")))
+    hours = hours.select(
+        "ssno", "hour", "inside", "rises", "first", "before", across.alias("across"),
+        F.lag(told).over(Window.partitionBy("ssno").orderBy("hour")).alias("told_before"),
+    )
+    from_hour = F.when(F.col("across"), hour_start(F.col("before.date"))).otherwise(F.col("hour"))
+    rises = hours.where("across OR rises > 0").select(
         "ssno",
-        (F.col("first.value") - F.col("before.value")).alias("rise"),
-        span.alias("span"),
-        hour_start(F.col("before.date")).alias("from_hour"),
-        microseconds_between(hour_start(F.col("before.date")), F.col("before.date")).alias("begins"),
-        F.explode(F.sequence(F.lit(0), steps.cast("int"))).alias("step"),
+        from_hour.alias("from_hour"),
+        (microseconds_between(from_hour, F.col("hour")) / F.lit(_HOUR_US)).cast("int").alias("steps"),
+        F.when(F.col("rises") > 0, F.col("inside")).alias("inside"),
+        F.when(F.col("across"), F.col("first.value") - F.col("before.value")).alias("rise"),
+        F.when(F.col("across"), microseconds_between(F.col("before.date"), F.col("first.date"))).alias("span"),
+        F.when(F.col("across"), microseconds_between(from_hour, F.col("before.date"))).alias("begins"),
+        (F.col("across") & F.col("told_before")).alias("told_before"),
     )
+    cities = registry.where(F.col("ssno").isNotNull()).select("ssno", "city").distinct()
+    # Each task adds the hours up by city as it lists them, so they are never kept or sent by meter.
+    spread = rises.join(cities, "ssno").withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps"))))
     begins = F.greatest(F.col("begins"), F.col("step") * F.lit(_HOUR_US))
     ends = F.least(F.col("begins") + F.col("span"), (F.col("step") + 1) * F.lit(_HOUR_US))
-    across = across.where(ends > begins).select(
-        "ssno",
-        (F.col("from_hour") + F.make_dt_interval(F.lit(0), F.col("step"))).alias("hour_start"),
-        (F.col("rise") * (ends - begins) / F.col("span")).alias("used"),
-    )
-    per_meter = inside.unionByName(across).groupBy("ssno", "hour_start").agg(F.sum("used").alias("used"))
-    cities = registry.where(F.col("ssno").isNotNull()).select("ssno", "city").distinct()
+    part = F.when(F.col("span").isNotNull() & (ends > begins), F.col("rise") * (ends - begins) / F.col("span"))
+    own = F.when(F.col("step") == F.col("steps"), F.col("inside"))
     return (
-        per_meter.join(cities, "ssno")
+        spread.select(
+            "city",
+            (F.col("from_hour") + F.make_dt_interval(F.lit(0), F.col("step"))).alias("hour_start"),
+            F.coalesce(part + own, part, own).alias("used"),
+            F.when((F.col("step") == 0) & F.col("told_before"), 0).otherwise(1).alias("meter"),
+        )
+        .where("used IS NOT NULL")
         .groupBy("city", "hour_start")
-        .agg(F.sum("used").alias("active_cons"), F.count(F.lit(1)).alias("meters"))
+        .agg(F.sum("used").alias("active_cons"), F.sum("meter").alias("meters"))
     )
