@@ -31,12 +31,14 @@ def _next_to(name: str, side: str, where: str) -> Column:
 
 def _without_glitches(readings: DataFrame, registers: Sequence[str]) -> DataFrame:
     """Rows (ssno, hour, date, registers), one for each reading time, with NULL for glitches."""
-    # Deduplication, neighbours and rises all work on this one shuffle.
+    # Deduplication, neighbours and rises all work on this one shuffle. They hold all reading times of a task, several
+    # times the size of what is shuffled, so a given number of partitions keeps Spark from merging them by that size.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         readings.where(F.col("ssno").isNotNull() & F.col("date").isNotNull())
         .select("ssno", hour_start(F.col("date")).alias("hour"), "date", "id", *registers)
         .where("hour IS NOT NULL")  # the join below asks for it: said here, both its sides share a scan
-        .repartition("ssno", "hour")
+        .repartition(tasks, "ssno", "hour")
     )
     newest = [F.max_by(x, F.when(F.col(x).isNotNull(), F.col("id"))).alias(x) for x in registers]
     stored = rows.groupBy("ssno", "hour", "date").agg(*newest)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
+from meterflow.operators import corrections
 from meterflow.plans import analytics
 from meterflow.schemas import READINGS, REGISTRY
 
@@ -51,12 +54,19 @@ def test_rises_spread_over_hours(spark):
 def test_meters_read_rarely_are_added_up_by_city_in_each_task(spark, capsys):
     rows = [
         (1, at(1, 8, 30), 0.0), (1, at(1, 10, 30), 4.0), (1, at(1, 12, 30), 8.0),  # two rises meet in one hour
-        (2, at(1, 9), 0.0), (2, at(1, 11), 2.0), (2, at(1, 11, 30), 1.0), (2, at(1, 13), 1.0),  # up to a full hour, then a fall
+        (2, at(1, 9), 5.0), (2, at(1, 11), 7.0), (2, at(1, 11, 30), 1.0), (2, at(1, 13), 1.0),  # up to a full hour, then a fall
     ]
     registry = spark.createDataFrame([(None, meter, "A", *[None] * 7) for meter in (1, 2)], REGISTRY)
     curve = analytics.city_load_curve(readings(spark, rows), registry)
     own = {r.hour_start.hour: (r.active_cons, r.meters) for r in curve.collect()}
-    assert own == {8: (1.0, 1), 9: (3.0, 2), 10: (3.0, 2), 11: (2.0, 2), 12: (1.0, 2), }
+    assert own == {8: (1.0, 1), 9: (3.0, 2), 10: (3.0, 2), 11: (2.0, 2), 12: (1.0, 2)}
     # Hours of single meters would be many times the readings, so none are kept or sent.
     curve.explain()
     assert not re.search(r"keys=\[ssno#\w+, hour_start#", capsys.readouterr().out)
+
+
+def test_small_readings_are_not_merged_into_few_tasks(spark):
+    rows = [(meter, at(day, hour), 1.0) for meter in range(9) for day in (1, 2, 3) for hour in range(24)]
+    # Tasks hold much more than they read, so the number of tasks must not depend on how little that is.
+    tasks = corrections._without_glitches(readings(spark, rows), ["active"]).select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
